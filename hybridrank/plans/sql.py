@@ -1,8 +1,445 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Each constant is one statement over the raw tables registered as views
-``animes``, ``profiles`` and ``reviews``.  The tests run them with DuckDB and
-compare their rows with the Spark jobs.
+Each statement runs over the raw tables registered as views ``animes``,
+``profiles`` and ``reviews``.  The statements are written for clarity, by
+brute force where that is simplest (all pairs of titles, full sorts); the
+tests run them with DuckDB and compare their rows with the Spark jobs.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+# Spark's built-in English stop list (StopWordsRemover, 181 words), in its own order.
+ENGLISH_STOP_WORDS = (
+    "i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers "
+    "herself it its itself they them their theirs themselves what which who whom this that these those am is are "
+    "was were be been being have has had having do does did doing a an the and but if or because as until while "
+    "of at by for with about against between into through during before after above below to from up down in out "
+    "on off over under again further then once here there when where why how all any both each few more most "
+    "other some such no nor not only own same so than too very s t can will just don should now i'll you'll "
+    "he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've "
+    "we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't "
+    "shan't shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's what's when's "
+    "where's who's why's would"
+).split()
+
+
+def _sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+STOPS = _sql_list(ENGLISH_STOP_WORDS)
+
+# Current tables: the latest fetch of each key, cleaned as the loaders do.
+CURRENT_TABLES = r"""
+latest_animes AS (
+  SELECT * FROM animes QUALIFY row_number() OVER (PARTITION BY uid ORDER BY crawled_at DESC) = 1),
+items AS (
+  SELECT uid AS item_id, title, synopsis AS text,
+         coalesce(list_filter(string_split(regexp_replace(genre, '[\[\]'']', '', 'g'), ', '), lambda x: x <> ''),
+                  []::VARCHAR[]) AS tags
+  FROM latest_animes),
+latest_profiles AS (
+  SELECT * FROM profiles QUALIFY row_number() OVER (PARTITION BY profile ORDER BY crawled_at DESC) = 1),
+users AS (
+  SELECT profile AS user_id,
+         coalesce(list_filter(string_split(regexp_replace(favorites_anime, '[\[\]'']', '', 'g'), ', '), lambda x: x <> ''),
+                  []::VARCHAR[]) AS favorites
+  FROM latest_profiles),
+latest_reviews AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY uid ORDER BY crawled_at DESC) = 1),
+ratings AS (
+  SELECT uid AS review_id, profile AS user_id, anime_uid AS item_id,
+         CASE WHEN isnan(score) THEN NULL ELSE score END AS rating,
+         coalesce((CASE WHEN isnan(score) THEN NULL ELSE score END) >= 7, false) AS liked
+  FROM latest_reviews),
+best_pairs AS (
+  SELECT user_id, item_id, max(rating) AS rating, max(rating) >= 7 AS liked, count(*) AS reviews
+  FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+  GROUP BY user_id, item_id)
+"""
+
+# Seeded 80/20 split and the bias model fitted on its training part.
+BIAS_MODEL = r"""
+usable AS (SELECT review_id, user_id, item_id, rating FROM ratings
+           WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL),
+split_ranked AS (
+  SELECT *, row_number() OVER (ORDER BY md5(CAST(review_id AS VARCHAR) || ':42')) AS h_rank,
+         count(*) OVER () AS n FROM usable),
+split AS (
+  SELECT review_id, user_id, item_id, rating,
+         CASE WHEN h_rank <= (2 * n + 9) // 10 THEN 'test' ELSE 'train' END AS split FROM split_ranked),
+train AS (SELECT * FROM split WHERE split = 'train'),
+g AS (SELECT avg(rating) AS mean, count(*) AS n FROM train),
+bi AS (SELECT item_id, sum(rating - (SELECT mean FROM g)) / (count(*) + 10) AS b_i, count(*) AS n_i
+       FROM train GROUP BY item_id),
+bu AS (SELECT t.user_id, sum(t.rating - (SELECT mean FROM g) - bi.b_i) / (count(*) + 10) AS b_u, count(*) AS n_u
+       FROM train t JOIN bi USING (item_id) GROUP BY t.user_id),
+scale AS (SELECT min(rating) AS lo, max(rating) AS hi FROM ratings)
+"""
+
+PREDICT = (
+    "greatest((SELECT lo FROM scale), least((SELECT hi FROM scale), "
+    "(SELECT mean FROM g) + coalesce(bu.b_u, 0) + coalesce(bi.b_i, 0)))"
+)
+
+# Text stage: tokens, terms, TF-IDF weights and every positive cosine pair.
+TEXT_STAGE = r"""
+tok AS (
+  SELECT item_id, list_filter(
+           list_transform(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{N}]+(?:[-./''][\p{L}\p{N}]+)*'),
+                          lambda t: regexp_replace(t, '(?i)(?:''(?:s|re|ve|ll|d|m)|n''t)$', '')),
+           lambda t: regexp_full_match(t, '[\p{L}\p{N}]+') AND NOT list_contains(__STOPS__, lower(t))) AS toks
+  FROM items),
+cleaned AS (SELECT item_id, array_to_string(toks, ' ') AS cleaned FROM tok),
+terms AS (
+  SELECT item_id, unnest(list_filter(string_split(lower(cleaned), ' '),
+                                     lambda t: length(t) >= 2 AND NOT list_contains(__STOPS__, t))) AS term
+  FROM cleaned),
+counts AS (SELECT item_id, term, count(*) AS c FROM terms GROUP BY item_id, term),
+dfs AS (SELECT term, count(*) AS df,
+               ln((1.0 + (SELECT count(*) FROM items)) / (1.0 + count(*))) + 1 AS idf
+        FROM counts GROUP BY term),
+raw_w AS (SELECT item_id, term, c * idf AS raw FROM counts JOIN dfs USING (term)),
+weights AS (SELECT item_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY item_id)) AS weight FROM raw_w),
+pairs AS (
+  SELECT a.item_id AS seed_id, b.item_id, sum(a.weight * b.weight) AS similarity
+  FROM weights a JOIN weights b USING (term) WHERE a.item_id <> b.item_id GROUP BY a.item_id, b.item_id),
+stand_in AS (SELECT item_id, coalesce(list_min(tags), '') AS cluster FROM items),
+all_pairs AS (
+  SELECT s.item_id AS seed_id, i.item_id, coalesce(p.similarity, 0.0) AS similarity
+  FROM items s JOIN items i ON s.item_id <> i.item_id
+  LEFT JOIN pairs p ON p.seed_id = s.item_id AND p.item_id = i.item_id),
+similar_all AS (
+  SELECT * FROM (
+    SELECT seed_id, CAST(row_number() OVER (PARTITION BY seed_id ORDER BY round(similarity, 9) DESC, item_id) AS INT)
+           AS rank, item_id, similarity FROM all_pairs) WHERE rank <= 100),
+similar_in_cluster AS (
+  SELECT * FROM (
+    SELECT a.seed_id, CAST(row_number() OVER (PARTITION BY a.seed_id ORDER BY round(a.similarity, 9) DESC, a.item_id)
+           AS INT) AS rank, a.item_id, a.similarity
+    FROM all_pairs a JOIN stand_in cs ON cs.item_id = a.seed_id JOIN stand_in ci ON ci.item_id = a.item_id
+    WHERE cs.cluster = ci.cluster) WHERE rank <= 100)
+""".replace("__STOPS__", STOPS)
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(p.strip().rstrip(",") for p in parts) + "\n"
+
+
+LOAD_ITEMS = _with(CURRENT_TABLES) + "SELECT item_id, title, text, tags FROM items"
+LOAD_USERS = _with(CURRENT_TABLES) + "SELECT user_id, favorites FROM users"
+LOAD_RATINGS = _with(CURRENT_TABLES) + "SELECT review_id, user_id, item_id, rating, liked FROM ratings"
+BEST_RATING_PER_PAIR = _with(CURRENT_TABLES) + "SELECT * FROM best_pairs"
+
+ITEM_RATING_SUMMARY = _with(CURRENT_TABLES) + """
+SELECT r.item_id, i.title, count(*) AS reviews, count(r.rating) AS ratings, avg(r.rating) AS mean_rating,
+       sum(CASE WHEN r.liked THEN 1 ELSE 0 END) / count(*) AS liked_share, count(DISTINCT r.user_id) AS reviewers
+FROM ratings r LEFT JOIN items i USING (item_id) WHERE r.item_id IS NOT NULL GROUP BY r.item_id, i.title
+"""
+
+USER_RATING_SUMMARY = _with(CURRENT_TABLES) + """
+SELECT user_id, count(*) AS reviews, count(rating) AS ratings, avg(rating) AS mean_rating,
+       sum(CASE WHEN liked THEN 1 ELSE 0 END) AS liked, count(DISTINCT item_id) AS titles
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+RATING_HISTOGRAM = _with(CURRENT_TABLES) + """
+SELECT rating, count(*) AS count, count(*) / (SELECT count(*) FROM ratings) AS share FROM ratings GROUP BY rating
+"""
+
+RATING_SCALE = _with(CURRENT_TABLES) + """
+SELECT min(rating) AS min_rating, max(rating) AS max_rating, count(rating) AS rated FROM ratings
+"""
+
+TAG_VOCABULARY = _with(CURRENT_TABLES, """
+item_tags AS (SELECT DISTINCT item_id, unnest(tags) AS tag FROM items)""") + """
+SELECT tag, CAST(row_number() OVER (ORDER BY tag) - 1 AS INT) AS tag_index, count(*) AS items
+FROM item_tags GROUP BY tag
+"""
+
+ITEM_GENRE_TEXT = _with(CURRENT_TABLES) + "SELECT item_id, array_to_string(tags, ' ') AS genres_text FROM items"
+
+TAG_COOCCURRENCE = _with(CURRENT_TABLES, """
+item_tags AS (SELECT DISTINCT item_id, unnest(tags) AS tag FROM items),
+carriers AS (SELECT tag, count(*) AS n FROM item_tags GROUP BY tag)""") + """
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS items, count(*) / max(c.n) AS share
+FROM item_tags a JOIN item_tags b ON a.item_id = b.item_id AND a.tag < b.tag JOIN carriers c ON c.tag = a.tag
+GROUP BY a.tag, b.tag
+"""
+
+TAG_POPULARITY = _with(CURRENT_TABLES, """
+item_tags AS (SELECT DISTINCT item_id, unnest(tags) AS tag FROM items),
+carriers AS (SELECT tag, count(*) AS items FROM item_tags GROUP BY tag),
+rated AS (SELECT t.tag, count(r.rating) AS ratings, avg(r.rating) AS mean_rating
+          FROM item_tags t JOIN ratings r ON r.item_id = t.item_id AND r.rating IS NOT NULL GROUP BY t.tag)""") + """
+SELECT c.tag, c.items, coalesce(r.ratings, 0) AS ratings, r.mean_rating FROM carriers c LEFT JOIN rated r USING (tag)
+"""
+
+MOST_REVIEWED_ITEMS = _with(CURRENT_TABLES, """
+summary AS (SELECT item_id, count(*) AS reviews FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id)""") + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY s.reviews DESC, s.item_id) AS INT) AS rank, s.item_id, i.title, s.reviews
+  FROM summary s LEFT JOIN items i USING (item_id)) WHERE rank <= 20
+"""
+
+TOP_RATED_ITEMS_PER_TAG = _with(CURRENT_TABLES, """
+summary AS (SELECT item_id, count(rating) AS ratings, avg(rating) AS mean_rating
+            FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id),
+item_tags AS (SELECT DISTINCT item_id, title, unnest(tags) AS tag FROM items)""") + """
+SELECT * FROM (
+  SELECT t.tag, CAST(row_number() OVER (PARTITION BY t.tag ORDER BY round(s.mean_rating, 9) DESC, s.ratings DESC,
+         t.item_id) AS INT) AS rank, t.item_id, t.title, s.mean_rating, s.ratings
+  FROM item_tags t JOIN summary s USING (item_id) WHERE s.ratings >= 5) WHERE rank <= 10
+"""
+
+DISTINCT_KEY_COUNTS = _with(CURRENT_TABLES) + """
+SELECT 'titles' AS measure, count(DISTINCT uid) AS value FROM animes
+UNION ALL SELECT 'members', count(DISTINCT profile) FROM profiles
+UNION ALL SELECT 'reviews', count(DISTINCT uid) FROM reviews
+UNION ALL SELECT 'reviewed_titles', count(DISTINCT anime_uid) FROM reviews
+UNION ALL SELECT 'reviewers', count(DISTINCT profile) FROM reviews
+UNION ALL SELECT 'rated_pairs', count(*) FROM (SELECT DISTINCT profile, anime_uid FROM latest_reviews
+                                               WHERE profile IS NOT NULL AND anime_uid IS NOT NULL)
+UNION ALL SELECT 'animes_rows', count(*) FROM animes
+UNION ALL SELECT 'profiles_rows', count(*) FROM profiles
+UNION ALL SELECT 'reviews_rows', count(*) FROM reviews
+"""
+
+
+def _daily(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(crawled_at AS DATE) AS day, count(*) AS fetches, count(DISTINCT {key}) AS keys,
+       sum(CASE WHEN crawled_at > first_at THEN 1 ELSE 0 END) AS refetches
+FROM (SELECT {key}, crawled_at, min(crawled_at) OVER (PARTITION BY {key}) AS first_at FROM {table})
+GROUP BY CAST(crawled_at AS DATE)"""
+
+
+DAILY_FETCH_COUNTS = " UNION ALL ".join(
+    [_daily("animes", "uid"), _daily("profiles", "profile"), _daily("reviews", "uid")]
+)
+
+VALIDATE_REVIEWS = _with(CURRENT_TABLES, r"""
+checked AS (
+  SELECT r.uid AS review_id,
+         r.profile IS NULL OR regexp_full_match(r.profile, '\s*') AS no_user,
+         r.anime_uid IS NULL AS no_item,
+         r.score IS NULL OR isnan(r.score) AS no_score,
+         r.score IS NOT NULL AND NOT isnan(r.score) AND NOT (r.score = floor(r.score) AND r.score BETWEEN 1 AND 10)
+           AS score_range,
+         r.anime_uid IS NOT NULL AND r.anime_uid NOT IN (SELECT uid FROM animes) AS unknown_item,
+         r.profile IS NOT NULL AND NOT regexp_full_match(r.profile, '\s*')
+           AND r.profile NOT IN (SELECT profile FROM profiles) AS unknown_user
+  FROM latest_reviews r)""") + """
+SELECT review_id, 'no_user' AS reason FROM checked WHERE no_user
+UNION ALL SELECT review_id, 'no_item' FROM checked WHERE no_item
+UNION ALL SELECT review_id, 'no_score' FROM checked WHERE no_score
+UNION ALL SELECT review_id, 'score_range' FROM checked WHERE score_range
+UNION ALL SELECT review_id, 'unknown_item' FROM checked WHERE unknown_item
+UNION ALL SELECT review_id, 'unknown_user' FROM checked WHERE unknown_user
+"""
+
+VALIDATE_ITEMS = _with(CURRENT_TABLES, r"""
+a AS (SELECT uid, title, synopsis, genre, synopsis IS NULL OR regexp_full_match(synopsis, '\s*') AS blank FROM latest_animes),
+i AS (SELECT item_id, tags FROM items)""") + """
+SELECT uid AS item_id, 'no_text' AS reason FROM a WHERE blank
+UNION ALL SELECT item_id, 'no_tags' FROM i WHERE len(tags) = 0
+UNION ALL SELECT uid, 'shared_text' FROM a x WHERE NOT blank
+  AND EXISTS (SELECT 1 FROM a y WHERE y.uid <> x.uid AND y.synopsis = x.synopsis)
+UNION ALL SELECT uid, 'shared_title' FROM a x WHERE EXISTS (SELECT 1 FROM a y WHERE y.uid <> x.uid AND y.title = x.title)
+"""
+
+USER_FAVORITES = _with(CURRENT_TABLES, r"""
+entries AS (SELECT user_id, CAST(generate_subscripts(favorites, 1) AS INT) AS position, unnest(favorites) AS entry
+            FROM users),
+parsed AS (SELECT user_id, position, regexp_replace(entry, '^\s+|\s+$', '', 'g') AS e FROM entries)""") + """
+SELECT p.user_id, p.position,
+       CASE WHEN regexp_full_match(p.e, '[+-]?[0-9]+') THEN TRY_CAST(p.e AS BIGINT) END AS item_id,
+       coalesce((CASE WHEN regexp_full_match(p.e, '[+-]?[0-9]+') THEN TRY_CAST(p.e AS BIGINT) END)
+                IN (SELECT item_id FROM items), false) AS known
+FROM parsed p
+"""
+
+CO_LIKED_ITEMS = _with(CURRENT_TABLES, """
+liked AS (SELECT user_id, item_id FROM best_pairs WHERE liked)""") + """
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS common
+FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.item_id < b.item_id
+GROUP BY a.item_id, b.item_id HAVING count(*) >= 3
+"""
+
+PARSE_SUBSCORES = _with(CURRENT_TABLES) + "SELECT uid AS review_id, " + ", ".join(
+    f"CASE WHEN regexp_matches(scores, '''{k}''\\s*:\\s*''') AND regexp_full_match(regexp_extract(scores, "
+    f"'''{k}''\\s*:\\s*''([^'']*)''', 1), '[+-]?[0-9]+') THEN TRY_CAST(regexp_extract(scores, "
+    f"'''{k}''\\s*:\\s*''([^'']*)''', 1) AS INT) END AS {k.lower()}"
+    for k in ("Overall", "Story", "Animation", "Sound", "Character", "Enjoyment")
+) + """,
+  coalesce(NOT isnan(score) AND CAST(CASE WHEN regexp_matches(scores, '''Overall''\\s*:\\s*''')
+    AND regexp_full_match(regexp_extract(scores, '''Overall''\\s*:\\s*''([^'']*)''', 1), '[+-]?[0-9]+')
+    THEN TRY_CAST(regexp_extract(scores, '''Overall''\\s*:\\s*''([^'']*)''', 1) AS INT) END AS DOUBLE) = score, false)
+    AS overall_matches
+FROM latest_reviews
+"""
+
+SPLIT_RATINGS = _with(CURRENT_TABLES, BIAS_MODEL) + "SELECT review_id, user_id, item_id, rating, split FROM split"
+
+FIT_RATING_BIASES = _with(CURRENT_TABLES, BIAS_MODEL) + """
+SELECT 'mean' AS term, NULL::VARCHAR AS user_id, NULL::BIGINT AS item_id, mean AS bias, n AS ratings FROM g
+UNION ALL SELECT 'user', user_id, NULL, b_u, n_u FROM bu
+UNION ALL SELECT 'item', NULL, item_id, b_i, n_i FROM bi
+"""
+
+SCORE_HOLDOUT = _with(CURRENT_TABLES, BIAS_MODEL) + f"""
+SELECT s.review_id, s.user_id, s.item_id, s.rating, {PREDICT} AS predicted,
+       bu.user_id IS NOT NULL AS user_known, bi.item_id IS NOT NULL AS item_known
+FROM split s LEFT JOIN bu USING (user_id) LEFT JOIN bi ON bi.item_id = s.item_id WHERE s.split = 'test'
+"""
+
+HOLDOUT_ERROR = _with(CURRENT_TABLES, BIAS_MODEL, f"""
+scored AS (
+  SELECT s.rating, {PREDICT} AS predicted, bu.user_id IS NOT NULL AS user_known
+  FROM split s LEFT JOIN bu USING (user_id) LEFT JOIN bi ON bi.item_id = s.item_id WHERE s.split = 'test')""") + """
+SELECT count(*) AS rows, sqrt(avg((predicted - rating) ^ 2)) AS rmse, avg(abs(predicted - rating)) AS mae,
+       sqrt(avg(((SELECT mean FROM g) - rating) ^ 2)) AS rmse_mean_only,
+       sum(CASE WHEN user_known THEN 0 ELSE 1 END) / count(*) AS cold_users
+FROM scored
+"""
+
+PREDICT_RATINGS = _with(CURRENT_TABLES, BIAS_MODEL, r"""
+fav AS (SELECT DISTINCT user_id, TRY_CAST(regexp_replace(entry, '^\s+|\s+$', '', 'g') AS BIGINT) AS item_id
+        FROM (SELECT user_id, unnest(favorites) AS entry FROM users)
+        WHERE regexp_full_match(regexp_replace(entry, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+'))""") + f"""
+SELECT f.user_id, f.item_id, {PREDICT} AS predicted, bu.user_id IS NOT NULL AS user_known,
+       bi.item_id IS NOT NULL AS item_known
+FROM fav f LEFT JOIN bu USING (user_id) LEFT JOIN bi ON bi.item_id = f.item_id WHERE f.item_id IS NOT NULL
+"""
+
+PREPARE_TRAINING_SAMPLE = _with(CURRENT_TABLES, """
+si AS (SELECT item_id FROM (SELECT item_id, row_number() OVER (ORDER BY md5(CAST(item_id AS VARCHAR) || ':1')) AS r,
+                                   count(*) OVER () AS n FROM items) WHERE r <= (2 * n + 5) // 10),
+su AS (SELECT user_id FROM (SELECT user_id, row_number() OVER (ORDER BY md5(user_id || ':1')) AS r,
+                                   count(*) OVER () AS n FROM users) WHERE r <= (2 * n + 5) // 10)""") + """
+SELECT review_id, user_id, item_id, rating, liked FROM ratings
+WHERE item_id IN (SELECT item_id FROM si) AND user_id IN (SELECT user_id FROM su)
+"""
+
+RANDOM_REQUEST = _with(CURRENT_TABLES) + """
+SELECT (SELECT arg_min(user_id, md5(user_id || ':0')) FROM users) AS user_id,
+       (SELECT arg_min(item_id, md5(CAST(item_id AS VARCHAR) || ':0')) FROM items) AS seed_id
+"""
+
+CLUSTER_MATES = _with(CURRENT_TABLES, """
+stand_in AS (SELECT item_id, coalesce(list_min(tags), '') AS cluster FROM items),
+sizes AS (SELECT cluster, count(*) AS cluster_size FROM stand_in GROUP BY cluster)""") + """
+SELECT a.item_id AS seed_id, b.item_id, a.cluster, s.cluster_size
+FROM stand_in a JOIN stand_in b ON a.cluster = b.cluster AND a.item_id <> b.item_id JOIN sizes s ON s.cluster = a.cluster
+"""
+
+CLEAN_SYNOPSIS = _with(CURRENT_TABLES, TEXT_STAGE) + "SELECT item_id, cleaned FROM cleaned"
+TERM_DOCUMENT_FREQUENCY = _with(CURRENT_TABLES, TEXT_STAGE) + "SELECT term, df, idf FROM dfs"
+BUILD_TEXT_WEIGHTS = _with(CURRENT_TABLES, TEXT_STAGE) + "SELECT item_id, term, weight FROM weights"
+COSINE_PAIRS = _with(CURRENT_TABLES, TEXT_STAGE) + "SELECT seed_id, item_id, similarity FROM pairs"
+SIMILAR_ITEMS = _with(CURRENT_TABLES, TEXT_STAGE) + "SELECT seed_id, rank, item_id, similarity FROM similar_all"
+SIMILAR_ITEMS_IN_CLUSTER = _with(CURRENT_TABLES, TEXT_STAGE) + \
+    "SELECT seed_id, rank, item_id, similarity FROM similar_in_cluster"
+
+
+def _recommend(candidates: str) -> str:
+    return _with(CURRENT_TABLES, BIAS_MODEL, TEXT_STAGE, f"""
+requests AS (SELECT user_id, item_id AS seed_id FROM best_pairs),
+cands AS (SELECT r.user_id, r.seed_id, c.item_id FROM requests r JOIN ({candidates}) c ON c.seed_id = r.seed_id
+          WHERE c.item_id <> r.seed_id),
+scored AS (SELECT c.*, {PREDICT} AS predicted FROM cands c LEFT JOIN bu USING (user_id)
+           LEFT JOIN bi ON bi.item_id = c.item_id),
+ranked AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY user_id, seed_id
+                                 ORDER BY round(predicted, 9) DESC, item_id) AS INT) AS rank FROM scored)
+           WHERE rank <= 10)""") + """
+SELECT r.user_id, r.seed_id, r.rank, r.item_id, r.predicted, b.rating, coalesce(b.liked, false) AS liked,
+       i.title, i.tags
+FROM ranked r LEFT JOIN best_pairs b ON b.user_id = r.user_id AND b.item_id = r.item_id
+LEFT JOIN items i ON i.item_id = r.item_id
+"""
+
+
+CLUSTER_MATE_PAIRS = """SELECT a.item_id AS seed_id, b.item_id FROM stand_in a JOIN stand_in b
+  ON a.cluster = b.cluster AND a.item_id <> b.item_id"""
+
+RECOMMEND_CLUSTER_TEXT = _recommend("SELECT seed_id, item_id FROM similar_in_cluster")
+RECOMMEND_CLUSTER = _recommend(CLUSTER_MATE_PAIRS)
+RECOMMEND_TEXT = _recommend("SELECT seed_id, item_id FROM similar_all")
+
+
+def _metrics_over(recs_sql: str) -> str:
+    """Per-request tp, fp, fn, listed and metrics for a results statement."""
+    return f"""
+recs AS ({recs_sql}),
+liked AS (SELECT user_id, item_id FROM best_pairs WHERE liked),
+n_liked AS (SELECT user_id, count(*) AS n FROM liked GROUP BY user_id),
+per_req AS (
+  SELECT r.user_id, r.seed_id, count(*) AS listed, count(l.item_id) AS tp
+  FROM (SELECT DISTINCT user_id, seed_id, item_id FROM recs WHERE rank <= 10) r
+  LEFT JOIN liked l ON l.user_id = r.user_id AND l.item_id = r.item_id GROUP BY r.user_id, r.seed_id),
+req_counts AS (SELECT p.user_id, p.seed_id, p.tp, p.listed - p.tp AS fp, coalesce(n.n, 0) - p.tp AS fn, p.listed
+           FROM per_req p LEFT JOIN n_liked n USING (user_id)),
+metrics AS (
+  SELECT user_id, seed_id,
+         CASE WHEN listed = 0 THEN 0.0 ELSE tp / listed END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM req_counts)"""
+
+
+_CLUSTER_RECS_CTE = RECOMMEND_CLUSTER.split("\nSELECT r.user_id")[0]
+
+
+def _metric_statement(select: str) -> str:
+    recs_select = "SELECT r.user_id, r.seed_id, r.rank, r.item_id FROM ranked r"
+    return _CLUSTER_RECS_CTE + "," + _metrics_over(recs_select).strip() + "\n" + select
+
+
+CONFUSION_COUNTS = _metric_statement("SELECT user_id, seed_id, tp, fp, fn, listed FROM req_counts")
+REQUEST_METRICS = _metric_statement("""SELECT user_id, seed_id, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM metrics""")
+MACRO_METRICS = _metric_statement("""SELECT count(*) AS requests, avg(precision) AS precision, avg(recall) AS recall,
+  avg(CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END) AS f1
+FROM metrics""")
+
+ORACLES: dict[str, str] = {
+    "load_items": LOAD_ITEMS,
+    "load_users": LOAD_USERS,
+    "load_ratings": LOAD_RATINGS,
+    "best_rating_per_pair": BEST_RATING_PER_PAIR,
+    "item_rating_summary": ITEM_RATING_SUMMARY,
+    "user_rating_summary": USER_RATING_SUMMARY,
+    "rating_histogram": RATING_HISTOGRAM,
+    "rating_scale": RATING_SCALE,
+    "tag_vocabulary": TAG_VOCABULARY,
+    "item_genre_text": ITEM_GENRE_TEXT,
+    "tag_cooccurrence": TAG_COOCCURRENCE,
+    "tag_popularity": TAG_POPULARITY,
+    "most_reviewed_items": MOST_REVIEWED_ITEMS,
+    "top_rated_items_per_tag": TOP_RATED_ITEMS_PER_TAG,
+    "distinct_key_counts": DISTINCT_KEY_COUNTS,
+    "daily_fetch_counts": DAILY_FETCH_COUNTS,
+    "validate_reviews": VALIDATE_REVIEWS,
+    "validate_items": VALIDATE_ITEMS,
+    "user_favorites": USER_FAVORITES,
+    "co_liked_items": CO_LIKED_ITEMS,
+    "parse_subscores": PARSE_SUBSCORES,
+    "split_ratings": SPLIT_RATINGS,
+    "fit_rating_biases": FIT_RATING_BIASES,
+    "score_holdout": SCORE_HOLDOUT,
+    "holdout_error": HOLDOUT_ERROR,
+    "predict_ratings": PREDICT_RATINGS,
+    "prepare_training_sample": PREPARE_TRAINING_SAMPLE,
+    "random_request": RANDOM_REQUEST,
+    "cluster_mates": CLUSTER_MATES,
+    "clean_synopsis": CLEAN_SYNOPSIS,
+    "term_document_frequency": TERM_DOCUMENT_FREQUENCY,
+    "build_text_weights": BUILD_TEXT_WEIGHTS,
+    "cosine_pairs": COSINE_PAIRS,
+    "similar_items": SIMILAR_ITEMS,
+    "similar_items_in_cluster": SIMILAR_ITEMS_IN_CLUSTER,
+    "recommend_cluster_text": RECOMMEND_CLUSTER_TEXT,
+    "recommend_cluster": RECOMMEND_CLUSTER,
+    "recommend_text": RECOMMEND_TEXT,
+    "confusion_counts": CONFUSION_COUNTS,
+    "request_metrics": REQUEST_METRICS,
+    "macro_metrics": MACRO_METRICS,
+}

@@ -25,6 +25,7 @@ def builder(master: str | None = None, app_name: str = "hybridrank") -> SparkSes
         b = b.master(master)
     return (
         b.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
