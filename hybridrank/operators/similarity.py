@@ -165,21 +165,32 @@ def near_duplicates(pairs: DataFrame, items: DataFrame, threshold: float = 0.95)
     )
 
 
-def approx_similar_items(weights: DataFrame, m: int = DEFAULT_M, top_terms: int = 20,
-                         max_df_share: float = 0.05, n_docs: int | None = None,
-                         candidates_per_seed: int = 3) -> DataFrame:
-    """Approximate shortlists: candidates from each title's strongest terms, exact cosine after.
-
-    Candidate pairs come from a pruned index: each title keeps its
-    ``top_terms`` heaviest terms, and terms found in more than ``max_df_share``
-    of the titles are left out of the index (they carry little weight and cause
-    most of the join volume).  The best ``candidates_per_seed * m`` candidates
-    by pruned score get their exact cosine, which orders the result.
+# Rows of the term self-join (sum of df squared) above which shortlists are pruned.
+PAIR_TERM_BUDGET = 200_000_000
+
+
+def join_volume(weights: DataFrame) -> int:
+    """Rows the term self-join would produce: the sum over terms of df squared."""
+    return int(weights.groupBy("term").agg(F.count("*").alias("df")).agg(F.sum(F.col("df") * F.col("df"))).first()[0] or 0)
+
+
+def approx_similar_items(weights: DataFrame, m: int = DEFAULT_M, top_terms: int = 40,
+                         candidates_per_seed: int = 3, budget: int = PAIR_TERM_BUDGET) -> DataFrame:
+    """Shortlists of positive neighbours, pruned when the exact join would be too large.
+
+    When the term self-join stays within ``budget`` rows, the positive
+    neighbours are ranked exactly.  Above it, candidate pairs come from a
+    pruned index in which each title keeps only its ``top_terms`` heaviest
+    terms; common terms have low weights, so they drop out of most titles and
+    the posting lists that drive the join volume shrink.  The best
+    ``candidates_per_seed * m`` candidates by pruned score get their exact
+    cosine, which orders the result.  Seeds the pruned index leaves without
+    candidates get their exact neighbours.
     """
+    if join_volume(weights) <= budget:
+        return _rank(cosine_pairs(weights), m).select("seed_id", "rank", "item_id", "similarity")
     rank_w = Window.partitionBy("item_id").orderBy(F.col("weight").desc(), F.col("term"))
     pruned = weights.withColumn("__r", F.row_number().over(rank_w)).where(F.col("__r") <= top_terms).drop("__r")
-    if n_docs:
-        pruned = pruned.where(F.col("df") <= F.lit(max(2.0, max_df_share * n_docs)))
     approx = cosine_pairs(pruned)
     w = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), F.col("item_id"))
     cands = approx.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= candidates_per_seed * m).select(
@@ -188,4 +199,8 @@ def approx_similar_items(weights: DataFrame, m: int = DEFAULT_M, top_terms: int
     exact = pair_similarity(cands, weights).where(F.col("similarity") > 0).select(
         F.col("item_a").alias("seed_id"), F.col("item_b").alias("item_id"), "similarity"
     )
-    return _rank(exact, m).select("seed_id", "rank", "item_id", "similarity")
+    found = _rank(exact, m).select("seed_id", "rank", "item_id", "similarity")
+    seeds = weights.select(F.col("item_id").alias("seed_id")).distinct()
+    missed = seeds.join(found.select("seed_id").distinct(), "seed_id", "left_anti")
+    rest = _rank(cosine_pairs(weights, seeds=missed), m).select("seed_id", "rank", "item_id", "similarity")
+    return found.unionByName(rest)

@@ -24,6 +24,11 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# A quoted empty field is read as this marker and turned back into '' after the
+# scan; an unquoted empty field is null.  (Spark's reader would otherwise read
+# both as null.)
+EMPTY_MARKER = "\u0000empty\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -33,10 +38,14 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "mode": "FAILFAST",
 }
 
+
+def _unmark(c: Column) -> Column:
+    return F.when(c == F.lit(EMPTY_MARKER), F.lit("")).otherwise(c)
+
 LIST_SEPARATOR = ", "
 
 
@@ -91,12 +100,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.ArrayType):
-            c = F.col(f.name)
+            c = _unmark(F.col(f.name))
             cols.append(
                 F.when(c.isNull() | (c == ""), F.array().cast(f.dataType))
                 .otherwise(F.split(c, LIST_SEPARATOR))
                 .alias(f.name)
             )
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(_unmark(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -104,13 +115,16 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def folder_scan(spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.csv") -> DataFrame:
     """Read every result file matching ``pattern`` below ``path``; other files are ignored."""
-    return (
+    df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "false")
         .schema(schema)
         .csv(path)
     )
+    return df.select(*[
+        _unmark(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def per_user_sink(df: DataFrame, path: str, buckets: int, user_col: str = "user_id", mode: str = "append") -> None:
