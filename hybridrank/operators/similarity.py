@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hybridrank.functions.text import clean_text, terms
+from hybridrank.functions.text import CLITIC_PATTERN, PLAIN_WORD, TOKEN_PATTERN, terms
 
 DEFAULT_M = 100
 ROUND = 9
@@ -23,13 +23,46 @@ TERM_ROWS_PER_SALT = 5_000
 MAX_TERM_SALT = 64
 
 
+def kept_tokens(items: DataFrame, stop_words: list[str]) -> DataFrame:
+    """item_id, pos, token: the plain word tokens of each synopsis in order, stop words removed.
+
+    Tokens are exploded to rows so the clitic cut, the plain-word test and the
+    stop-word lookup (a hash set) run as code-generated row expressions.
+    """
+    raw = items.select("item_id", F.posexplode(
+        F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(TOKEN_PATTERN), 0)).alias("pos", "tok"))
+    cut = F.regexp_replace(F.col("tok"), CLITIC_PATTERN, "")
+    stops = sorted(set(stop_words))
+    keep = cut.rlike(PLAIN_WORD)
+    if stops:
+        keep = keep & ~F.lower(cut).isin(stops)
+    return raw.select("item_id", "pos", cut.alias("token")).where(keep)
+
+
 def clean_synopsis(items: DataFrame, stop_words: list[str]) -> DataFrame:
-    """item_id, cleaned: plain word tokens of the synopsis, stop words removed."""
-    return items.select("item_id", clean_text(F.col("text"), stop_words).alias("cleaned"))
+    """item_id, cleaned: plain word tokens of the synopsis, stop words removed, joined by spaces."""
+    per_item = kept_tokens(items, stop_words).groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("__t"))
+    joined = per_item.select("item_id", F.array_join(F.transform("__t", lambda x: x["token"]), " ").alias("cleaned"))
+    return items.select("item_id").join(joined, "item_id", "left").select(
+        "item_id", F.coalesce("cleaned", F.lit("")).alias("cleaned"))
+
+
+def term_counts_from_items(items: DataFrame, stop_words: list[str], min_length: int = 2) -> DataFrame:
+    """item_id, term, count: lower-case kept tokens of at least ``min_length`` characters."""
+    stops = sorted(set(stop_words))
+    term = F.lower(F.col("token"))
+    keep = F.char_length(term) >= min_length
+    if stops:
+        keep = keep & ~term.isin(stops)
+    return (
+        kept_tokens(items, stop_words).select("item_id", term.alias("term")).where(keep)
+        .groupBy("item_id", "term").agg(F.count("*").alias("count"))
+    )
 
 
 def term_counts(cleaned: DataFrame, stop_words: list[str]) -> DataFrame:
-    """item_id, term, count: lower-case terms of at least two characters."""
+    """item_id, term, count from already cleaned text."""
     return (
         cleaned.select("item_id", F.explode(terms(F.col("cleaned"), stop_words)).alias("term"))
         .groupBy("item_id", "term")

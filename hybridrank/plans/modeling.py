@@ -33,8 +33,6 @@ def fit_clusters(p: Pipeline, k: int | None = None) -> tuple[DataFrame, float, i
         cost = dict(rows)[k]
         labelled = parts[k]
         clusters = materialize(p.spark, clustering.label_items(matrix, labelled), p.path("clusters"))
-        for lab in parts.values():
-            lab.unpersist()
         return clusters, cost, k
     n = p.n_items()
     clusters, cost = clustering.kmeans_assign(p.spark, matrix, k, 42, clustering.single_cluster_cost(p.vocabulary(), n))

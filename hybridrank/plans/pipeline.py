@@ -100,7 +100,7 @@ class Pipeline:
         return self._stage("cleaned", lambda: similarity.clean_synopsis(self.items(), self.stop_words), store=False)
 
     def term_counts(self) -> DataFrame:
-        return self._stage("term_counts", lambda: similarity.term_counts(self.cleaned(), self.stop_words))
+        return self._stage("term_counts", lambda: similarity.term_counts_from_items(self.items(), self.stop_words))
 
     def document_frequency(self) -> DataFrame:
         return self._stage("document_frequency",

@@ -97,7 +97,6 @@ def test_kmeans_laws(spark, sf001):
             for lbl, c in centres.items():
                 assert d_own <= sum((x - y) ** 2 for x, y in zip(r.features, c)) + 1e-9
         assert recomputed == pytest.approx(costs[k], rel=1e-9, abs=1e-9)
-        lab.unpersist()
 
 
 def test_recommender_laws(spark, sf001):
