@@ -29,7 +29,10 @@ def kept_tokens(items: DataFrame, stop_words: list[str]) -> DataFrame:
     Tokens are exploded to rows so the clitic cut, the plain-word test and the
     stop-word lookup (a hash set) run as code-generated row expressions.
     """
-    raw = items.select("item_id", F.posexplode(
+    # Tokenising is CPU-bound on few bytes: spread titles over all task slots by
+    # item_id, which is also the partitioning the per-title aggregations need.
+    spread = items.repartition(items.sparkSession.sparkContext.defaultParallelism, "item_id")
+    raw = spread.select("item_id", F.posexplode(
         F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(TOKEN_PATTERN), 0)).alias("pos", "tok"))
     cut = F.regexp_replace(F.col("tok"), CLITIC_PATTERN, "")
     stops = sorted(set(stop_words))
@@ -125,24 +128,32 @@ def lowest_ids(items: DataFrame, n: int) -> list[int]:
     return [int(r[0]) for r in items.select("item_id").orderBy("item_id").limit(n).collect()]
 
 
+def _pad_and_rank(pos: DataFrame, pads: DataFrame, m: int) -> DataFrame:
+    """Top m per seed from ranked positive pairs, filled up with zero-similarity pads.
+
+    The positive pairs are read once: pads join them in one union, a pair in
+    both keeps its positive similarity, and one ranking window cuts at m.
+    """
+    both = pos.select("seed_id", "item_id", "similarity").unionByName(
+        pads.select("seed_id", "item_id", F.lit(0.0).alias("similarity")))
+    best = both.groupBy("seed_id", "item_id").agg(F.max("similarity").alias("similarity"))
+    return _rank(best, m).select("seed_id", "rank", "item_id", "similarity")
+
+
 def similar_items(items: DataFrame, weights: DataFrame, m: int = DEFAULT_M, seeds: DataFrame | None = None) -> DataFrame:
-    """seed_id, rank, item_id, similarity: the m most similar other titles of each seed."""
+    """seed_id, rank, item_id, similarity: the m most similar other titles of each seed.
+
+    Seeds with fewer than m positive neighbours are filled up with the titles
+    of lowest id at similarity 0.
+    """
     pos = _rank(cosine_pairs(weights, seeds=seeds), m)
     all_seeds = items.select(F.col("item_id").alias("seed_id"))
     if seeds is not None:
         all_seeds = all_seeds.join(seeds.select("seed_id").distinct(), "seed_id", "left_semi")
-    counts = pos.groupBy("seed_id").agg(F.count("*").alias("n"))
-    needy = all_seeds.join(counts, "seed_id", "left").where(F.coalesce(F.col("n"), F.lit(0)) < m).select("seed_id")
     pad_ids = lowest_ids(items, m + 1)
     pad_arr = F.array(*[F.lit(i) for i in pad_ids]) if pad_ids else F.array().cast("array<bigint>")
-    pad = (
-        needy.select("seed_id", F.explode(pad_arr).alias("item_id"))
-        .where(F.col("seed_id") != F.col("item_id"))
-        .withColumn("similarity", F.lit(0.0))
-        .join(pos.select("seed_id", "item_id"), ["seed_id", "item_id"], "left_anti")
-    )
-    both = pos.select("seed_id", "item_id", "similarity").unionByName(pad.select("seed_id", "item_id", "similarity"))
-    return _rank(both, m).select("seed_id", "rank", "item_id", "similarity")
+    pads = all_seeds.select("seed_id", F.explode(pad_arr).alias("item_id")).where(F.col("seed_id") != F.col("item_id"))
+    return _pad_and_rank(pos, pads, m)
 
 
 def similar_items_in_cluster(clusters: DataFrame, weights: DataFrame, m: int = DEFAULT_M,
@@ -151,25 +162,19 @@ def similar_items_in_cluster(clusters: DataFrame, weights: DataFrame, m: int = D
 
     ``clusters`` is (item_id, cluster).  IDF stays catalogue-wide: the weights
     are computed once for the whole catalogue and only the pairs are blocked.
+    Seeds with fewer than m positive neighbours are filled up with the
+    cluster's titles of lowest id at similarity 0.
     """
     cw = weights.join(clusters.select("item_id", "cluster"), "item_id")
     pos = _rank(cosine_pairs(cw, block="cluster", seeds=seeds), m)
     all_seeds = clusters.select(F.col("item_id").alias("seed_id"), "cluster")
     if seeds is not None:
         all_seeds = all_seeds.join(seeds.select("seed_id").distinct(), "seed_id", "left_semi")
-    counts = pos.groupBy("seed_id").agg(F.count("*").alias("n"))
-    needy = all_seeds.join(counts, "seed_id", "left").where(F.coalesce(F.col("n"), F.lit(0)) < m).select("seed_id", "cluster")
     # The m + 1 lowest ids per cluster: at most (clusters x (m + 1)) rows, so it is broadcast.
     w = Window.partitionBy("cluster").orderBy("item_id")
     pad_ids = clusters.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= m + 1).select("cluster", "item_id")
-    pad = (
-        needy.join(F.broadcast(pad_ids), "cluster")
-        .where(F.col("seed_id") != F.col("item_id"))
-        .withColumn("similarity", F.lit(0.0))
-        .join(pos.select("seed_id", "item_id"), ["seed_id", "item_id"], "left_anti")
-    )
-    both = pos.select("seed_id", "item_id", "similarity").unionByName(pad.select("seed_id", "item_id", "similarity"))
-    return _rank(both, m).select("seed_id", "rank", "item_id", "similarity")
+    pads = all_seeds.join(F.broadcast(pad_ids), "cluster").where(F.col("seed_id") != F.col("item_id"))
+    return _pad_and_rank(pos, pads, m)
 
 
 def pair_similarity(pairs: DataFrame, weights: DataFrame, a: str = "item_a", b: str = "item_b") -> DataFrame:
