@@ -400,7 +400,72 @@ MACRO_METRICS = _metric_statement("""SELECT count(*) AS requests, avg(precision)
   avg(CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END) AS f1
 FROM metrics""")
 
+def _profile(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.column_name, CAST(d.column_index AS INT) AS position,
+       CASE WHEN d.data_type = 'VARCHAR' THEN 'string' WHEN d.data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+            ELSE lower(d.data_type) END AS data_type,
+       (SELECT count(*) FROM {table}) AS row_count, c.non_null
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE non_null) c
+JOIN duckdb_columns() d ON d.table_name = '{table}' AND d.column_name = c.column_name"""
+
+
+# Row count, type and non-null count of every column of the raw tables.
+PROFILE_RAW_TABLES = " UNION ALL ".join(_profile(t) for t in ("animes", "profiles", "reviews"))
+
+# Reviews whose fetches differ in score or text, with the first and last fetch.
+REVIEW_EDITS = r"""
+WITH fetches AS (SELECT DISTINCT uid, crawled_at, score, text FROM reviews),
+per_review AS (
+  SELECT uid, count(DISTINCT crawled_at) AS fetches, count(DISTINCT {'s': score, 't': text}) AS versions,
+         list(score ORDER BY crawled_at) AS scores, list(text ORDER BY crawled_at) AS texts,
+         min(crawled_at) AS first_at, max(crawled_at) AS last_at
+  FROM fetches GROUP BY uid)
+SELECT uid AS review_id, fetches,
+       CASE WHEN isnan(scores[1]) THEN NULL ELSE scores[1] END AS first_score,
+       CASE WHEN isnan(scores[-1]) THEN NULL ELSE scores[-1] END AS last_score,
+       first_at, last_at, texts[1] IS DISTINCT FROM texts[-1] AS text_changed
+FROM per_review WHERE versions > 1
+"""
+
+# Per member with favourites: how many are known titles, rated, and liked.
+FAVORITES_RATING_AGREEMENT = _with(CURRENT_TABLES, f"fav AS ({USER_FAVORITES})") + """
+SELECT f.user_id, count(DISTINCT f.item_id) AS favorites,
+       count(DISTINCT CASE WHEN f.known THEN f.item_id END) AS known,
+       count(DISTINCT CASE WHEN b.user_id IS NOT NULL THEN f.item_id END) AS rated,
+       count(DISTINCT CASE WHEN b.rating >= 7 THEN f.item_id END) AS liked
+FROM fav f LEFT JOIN best_pairs b ON b.user_id = f.user_id AND b.item_id = f.item_id
+GROUP BY f.user_id
+"""
+
+# Unordered pairs of titles whose synopsis cosine is at least 0.95.
+NEAR_DUPLICATE_TITLES = _with(CURRENT_TABLES, TEXT_STAGE) + """
+SELECT p.seed_id AS item_a, p.item_id AS item_b, p.similarity, a.title AS title_a, b.title AS title_b
+FROM pairs p LEFT JOIN items a ON a.item_id = p.seed_id LEFT JOIN items b ON b.item_id = p.item_id
+WHERE p.seed_id < p.item_id AND round(p.similarity, 9) >= 0.95
+"""
+
+
+def _variant_macro(variant: str, recs_statement: str) -> str:
+    return _with(CURRENT_TABLES, _metrics_over(f"SELECT * FROM ({recs_statement})")) + f"""
+SELECT '{variant}' AS variant, (SELECT count(*) FROM recs) AS result_rows, count(*) AS requests,
+       avg(precision) AS precision, avg(recall) AS recall,
+       avg(CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END) AS f1
+FROM metrics"""
+
+
+# Mean precision, recall and F1 at 10 of the three recommenders side by side.
+COMPARE_VARIANTS = " UNION ALL ".join(
+    f"SELECT * FROM ({_variant_macro(v, stmt)})"
+    for v, stmt in (("cluster_text", RECOMMEND_CLUSTER_TEXT), ("cluster", RECOMMEND_CLUSTER), ("text", RECOMMEND_TEXT))
+)
+
 ORACLES: dict[str, str] = {
+    "profile_raw_tables": PROFILE_RAW_TABLES,
+    "review_edits": REVIEW_EDITS,
+    "favorites_rating_agreement": FAVORITES_RATING_AGREEMENT,
+    "near_duplicate_titles": NEAR_DUPLICATE_TITLES,
+    "compare_variants": COMPARE_VARIANTS,
     "load_items": LOAD_ITEMS,
     "load_users": LOAD_USERS,
     "load_ratings": LOAD_RATINGS,
