@@ -342,9 +342,9 @@ SIMILAR_ITEMS_IN_CLUSTER = _with(CURRENT_TABLES, TEXT_STAGE) + \
     "SELECT seed_id, rank, item_id, similarity FROM similar_in_cluster"
 
 
-def _recommend(candidates: str) -> str:
+def _recommend(candidates: str, requests: str = "SELECT user_id, item_id AS seed_id FROM best_pairs") -> str:
     return _with(CURRENT_TABLES, BIAS_MODEL, TEXT_STAGE, f"""
-requests AS (SELECT user_id, item_id AS seed_id FROM best_pairs),
+requests AS ({requests}),
 cands AS (SELECT r.user_id, r.seed_id, c.item_id FROM requests r JOIN ({candidates}) c ON c.seed_id = r.seed_id
           WHERE c.item_id <> r.seed_id),
 scored AS (SELECT c.*, {PREDICT} AS predicted FROM cands c LEFT JOIN bu USING (user_id)
@@ -460,7 +460,82 @@ COMPARE_VARIANTS = " UNION ALL ".join(
     for v, stmt in (("cluster_text", RECOMMEND_CLUSTER_TEXT), ("cluster", RECOMMEND_CLUSTER), ("text", RECOMMEND_TEXT))
 )
 
+VARIANT_RECS = (("cluster_text", RECOMMEND_CLUSTER_TEXT), ("cluster", RECOMMEND_CLUSTER), ("text", RECOMMEND_TEXT))
+
+
+def _per_variant(body) -> str:
+    """UNION ALL of one statement per variant, each built by ``body(variant, recs_statement)``."""
+    return " UNION ALL ".join(f"SELECT * FROM ({body(v, stmt)})" for v, stmt in VARIANT_RECS)
+
+
+# Distinct titles each recommender ever lists, as a share of the catalogue, and the largest one-title share.
+CATALOG_COVERAGE = _per_variant(lambda v, r: _with(CURRENT_TABLES, f"recs AS (SELECT * FROM ({r}))") + f"""
+SELECT '{v}' AS variant, count(DISTINCT item_id) AS items_recommended,
+       count(DISTINCT item_id) / (SELECT count(*) FROM items) AS coverage,
+       (SELECT max(c) FROM (SELECT count(*) AS c FROM recs GROUP BY item_id)) / count(*) AS top_item_share
+FROM recs""")
+
+# Mean rating count of recommended titles against the catalogue mean.
+RECOMMENDATION_POPULARITY = _per_variant(lambda v, r: _with(CURRENT_TABLES, f"""
+recs AS (SELECT * FROM ({r})),
+pop AS (SELECT i.item_id, count(r.rating) AS n FROM items i LEFT JOIN ratings r ON r.item_id = i.item_id
+        GROUP BY i.item_id)""") + f"""
+SELECT '{v}' AS variant, avg(p.n) AS mean_popularity, (SELECT avg(n) FROM pop) AS catalog_mean,
+       CASE WHEN (SELECT avg(n) FROM pop) = 0 THEN NULL ELSE avg(p.n) / (SELECT avg(n) FROM pop) END AS ratio
+FROM recs r JOIN pop p ON p.item_id = r.item_id""")
+
+# Mean pairwise synopsis cosine within each list of two or more titles.
+INTRA_LIST_SIMILARITY = _per_variant(lambda v, r: _with(CURRENT_TABLES, TEXT_STAGE, f"""
+recs AS (SELECT * FROM ({r})),
+lists AS (SELECT DISTINCT user_id, seed_id, item_id FROM recs),
+big AS (SELECT user_id, seed_id FROM recs GROUP BY user_id, seed_id HAVING count(*) >= 2),
+list_pairs AS (SELECT a.user_id, a.seed_id, a.item_id AS ia, b.item_id AS ib FROM lists a JOIN lists b
+               ON a.user_id = b.user_id AND a.seed_id = b.seed_id AND a.item_id < b.item_id),
+ils AS (SELECT q.user_id, q.seed_id, avg(coalesce(p.similarity, 0.0)) AS ils FROM list_pairs q
+        LEFT JOIN pairs p ON p.seed_id = q.ia AND p.item_id = q.ib GROUP BY q.user_id, q.seed_id)""") + f"""
+SELECT '{v}' AS variant, count(*) AS requests, avg(ils) AS mean_ils
+FROM big JOIN ils ON ils.user_id = big.user_id AND ils.seed_id = big.seed_id""")
+
+# Jaccard overlap of the three recommenders' lists for each request.
+VARIANT_OVERLAP = _with(CURRENT_TABLES, "r_all AS (" + " UNION ALL ".join(
+    f"SELECT '{v}' AS v, user_id, seed_id, item_id FROM ({stmt})" for v, stmt in VARIANT_RECS) + "),", """
+vp AS (SELECT * FROM (VALUES ('cluster', 'cluster_text'), ('cluster', 'text'), ('cluster_text', 'text')) t(va, vb)),
+req AS (SELECT DISTINCT user_id, item_id AS seed_id FROM best_pairs),
+sizes AS (SELECT v, user_id, seed_id, count(DISTINCT item_id) AS n FROM r_all GROUP BY v, user_id, seed_id),
+inter AS (SELECT a.v AS va, b.v AS vb, a.user_id, a.seed_id, count(DISTINCT a.item_id) AS n FROM r_all a JOIN r_all b
+          ON a.user_id = b.user_id AND a.seed_id = b.seed_id AND a.item_id = b.item_id AND a.v < b.v
+          GROUP BY a.v, b.v, a.user_id, a.seed_id)""") + """
+SELECT q.user_id, q.seed_id, vp.va AS variant_a, vp.vb AS variant_b,
+       coalesce(i.n, 0) / (coalesce(sa.n, 0) + coalesce(sb.n, 0) - coalesce(i.n, 0)) AS jaccard
+FROM req q CROSS JOIN vp
+LEFT JOIN sizes sa ON sa.v = vp.va AND sa.user_id = q.user_id AND sa.seed_id = q.seed_id
+LEFT JOIN sizes sb ON sb.v = vp.vb AND sb.user_id = q.user_id AND sb.seed_id = q.seed_id
+LEFT JOIN inter i ON i.va = vp.va AND i.vb = vp.vb AND i.user_id = q.user_id AND i.seed_id = q.seed_id
+WHERE coalesce(sa.n, 0) + coalesce(sb.n, 0) > 0
+"""
+
+# Per-request metrics averaged within buckets of member activity.
+METRICS_BY_USER_ACTIVITY = _per_variant(lambda v, r: _with(
+    CURRENT_TABLES, _metrics_over(f"SELECT * FROM ({r})"),
+    "act AS (SELECT user_id, count(*) AS a FROM best_pairs GROUP BY user_id)") + f"""
+SELECT '{v}' AS variant,
+       CASE WHEN a >= 20 THEN '20+' WHEN a >= 5 THEN '5-19' WHEN a >= 2 THEN '2-4' ELSE '1' END AS bucket,
+       count(*) AS requests, avg(precision) AS precision, avg(recall) AS recall,
+       avg(CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END) AS f1
+FROM metrics JOIN act ON act.user_id = metrics.user_id
+GROUP BY ALL""")
+
+# The cluster recommender with each known favourite title of a member as seed.
+RECOMMEND_FROM_FAVORITES = _recommend(
+    CLUSTER_MATE_PAIRS, f"SELECT DISTINCT user_id, item_id AS seed_id FROM ({USER_FAVORITES}) WHERE known")
+
 ORACLES: dict[str, str] = {
+    "catalog_coverage": CATALOG_COVERAGE,
+    "recommendation_popularity": RECOMMENDATION_POPULARITY,
+    "intra_list_similarity": INTRA_LIST_SIMILARITY,
+    "variant_overlap": VARIANT_OVERLAP,
+    "metrics_by_user_activity": METRICS_BY_USER_ACTIVITY,
+    "recommend_from_favorites": RECOMMEND_FROM_FAVORITES,
     "profile_raw_tables": PROFILE_RAW_TABLES,
     "review_edits": REVIEW_EDITS,
     "favorites_rating_agreement": FAVORITES_RATING_AGREEMENT,
