@@ -529,7 +529,16 @@ GROUP BY ALL""")
 RECOMMEND_FROM_FAVORITES = _recommend(
     CLUSTER_MATE_PAIRS, f"SELECT DISTINCT user_id, item_id AS seed_id FROM ({USER_FAVORITES}) WHERE known")
 
+# The three recommenders' lists for the one seeded random request.
+SHOW_RANDOM_REQUEST = " UNION ALL ".join(
+    f"SELECT '{v}' AS variant, rank, item_id, predicted, title FROM "
+    f"({_recommend(cands, f'SELECT user_id, seed_id FROM ({RANDOM_REQUEST})')})"
+    for v, cands in (("cluster_text", "SELECT seed_id, item_id FROM similar_in_cluster"),
+                     ("cluster", CLUSTER_MATE_PAIRS), ("text", "SELECT seed_id, item_id FROM similar_all"))
+)
+
 ORACLES: dict[str, str] = {
+    "show_random_request": SHOW_RANDOM_REQUEST,
     "catalog_coverage": CATALOG_COVERAGE,
     "recommendation_popularity": RECOMMENDATION_POPULARITY,
     "intra_list_similarity": INTRA_LIST_SIMILARITY,
