@@ -222,3 +222,61 @@ def evaluation_holdout(spark, data_dir):
     from hybridrank.plans import evaluation
 
     return evaluation.holdout_metrics(spark, data_dir).collect()
+
+
+def test_cost_curve_choice_and_labels(spark, sf001):
+    items = catalog.load_items(spark, sf001).collect()
+    n = len(items)
+    counts = {}
+    for r in items:
+        for t in set(r.tags):
+            counts[t] = counts.get(t, 0) + 1
+    exact_one = sum(c * (1 - c / n) for c in counts.values())
+    distinct = len({tuple(sorted(set(r.tags))) for r in items})
+
+    curve = dict(rows(modeling.kmeans_cost_curve(spark, sf001), ["k", "cost"]))
+    assert sorted(curve) == list(range(1, 51))
+    assert curve[1] == pytest.approx(exact_one, rel=1e-9)
+    for k, c in curve.items():
+        assert -1e-9 <= c <= curve[1] + 1e-9
+        if k >= distinct:
+            assert c == pytest.approx(0.0, abs=1e-9)
+
+    chosen = modeling.select_k(spark, sf001).collect()
+    picked = [r for r in chosen if r.chosen]
+    assert len(picked) == 1 and len({r.rule for r in chosen}) == 1
+    cost = {r.k: r.cost for r in chosen}
+    minima = [k for k in range(2, 50) if cost[k] <= cost[k - 1] and cost[k] <= cost[k + 1]]
+    if minima:
+        assert (picked[0].k, picked[0].rule) == (minima[0], "local_minimum")
+    else:
+        gap = {k: cost[1] + (cost[50] - cost[1]) * (k - 1) / 49 - cost[k] for k in range(2, 50)}
+        best = max(gap.values())
+        assert (picked[0].k, picked[0].rule) == (min(k for k, g in gap.items() if g == best), "chord")
+
+    k = picked[0].k
+    labels = dict(rows(modeling.cluster_items(spark, sf001), ["item_id", "cluster"]))
+    assert set(labels) == {r.item_id for r in items}
+    assert set(labels.values()) <= set(range(k))
+    by_tags = {}
+    for r in items:
+        by_tags.setdefault(tuple(sorted(set(r.tags))), set()).add(labels[r.item_id])
+    assert all(len(v) == 1 for v in by_tags.values())
+
+
+def test_trained_model_recommender_laws(spark, sf0001):
+    p = Pipeline(spark, sf0001)
+    scale = p.scale_row()
+    recs = recommendations.recommend_with_trained_model(spark, sf0001)
+    short = text.similar_items_in_cluster(spark, sf0001).select("seed_id", "item_id")
+    assert recs.join(short, ["seed_id", "item_id"], "left_anti").count() == 0
+    assert recs.where(F.col("item_id") == F.col("seed_id")).count() == 0
+    lists = {}
+    for r in recs.collect():
+        assert scale.min_rating <= r.predicted <= scale.max_rating
+        lists.setdefault((r.user_id, r.seed_id), []).append((r.rank, r.predicted))
+    for entries in lists.values():
+        entries.sort()
+        assert [e[0] for e in entries] == list(range(1, len(entries) + 1)) and len(entries) <= 10
+        preds = [round(e[1], 9) for e in entries]
+        assert preds == sorted(preds, reverse=True)
