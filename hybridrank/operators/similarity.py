@@ -114,8 +114,18 @@ def cosine_pairs(weights: DataFrame, block: str | None = None, seeds: DataFrame
     if seeds is not None:
         left = left.join(seeds.select(F.col("seed_id")).distinct(), "seed_id", "left_semi")
     keys = ["term", "__salt"] + ([block] if block else [])
-    joined = left.join(right, keys).where(F.col("seed_id") != F.col("item_id"))
-    return joined.groupBy("seed_id", "item_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
+    if seeds is not None:
+        joined = left.join(right, keys).where(F.col("seed_id") != F.col("item_id"))
+        return joined.groupBy("seed_id", "item_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
+    # Cosine is symmetric: form each unordered pair once, sum it, then emit both orders.
+    joined = left.join(right, keys).where(F.col("seed_id") < F.col("item_id"))
+    half = joined.groupBy("seed_id", "item_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
+    both = F.array(
+        F.struct(F.col("seed_id").alias("a"), F.col("item_id").alias("b")),
+        F.struct(F.col("item_id").alias("a"), F.col("seed_id").alias("b")),
+    )
+    return half.select(F.explode(both).alias("__p"), "similarity").select(
+        F.col("__p.a").alias("seed_id"), F.col("__p.b").alias("item_id"), "similarity")
 
 
 def _rank(df: DataFrame, m: int) -> DataFrame:
