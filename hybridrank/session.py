@@ -37,14 +37,17 @@ def builder(master: str | None = None, app_name: str = "hybridrank") -> SparkSes
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stage tables and stream progress.
 
-    Read from the session; a private folder is created only when the session
-    names none.
+    Read from the session.  Only a local session that names none gets a
+    private folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="hybridrank-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if sc is not None and not sc.getCheckpointDir():
