@@ -105,3 +105,18 @@ def test_user_favorites_parsing(spark):
     items = spark.createDataFrame([(12, "t", None, [])], "item_id long, title string, text string, tags array<string>")
     got = sorted((r.user_id, r.position, r.item_id, r.known) for r in prepare.user_favorites(users, items).collect())
     assert got == [("007", 1, 12, True), ("007", 2, None, False), ("007", 3, 5, False), ("007", 4, 5, False)]
+
+
+def test_kmeans_without_tags_and_with_few_vectors(spark):
+    empty = spark.createDataFrame([(1, []), (2, [])], "item_id long, features array<double>")
+    costs, labelled = clustering.lloyd_partitions(spark, clustering.distinct_vectors(empty), [2, 3])
+    assert costs == {2: 0.0, 3: 0.0}
+    assert {r.label for r in labelled.collect()} == {0}
+
+    few = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 1.0])], "item_id long, features array<double>")
+    costs, labelled = clustering.lloyd_partitions(spark, clustering.distinct_vectors(few), [2, 5])
+    # Five clusters asked of three distinct vectors: each vector is its own centre.
+    assert costs[5] == pytest.approx(0.0, abs=1e-12)
+    assert 0.0 <= costs[2] <= 4.0
+    assert len({r.label for r in labelled.where(F.col("k") == 5).collect()}) == 3
