@@ -280,3 +280,14 @@ def test_trained_model_recommender_laws(spark, sf0001):
         assert [e[0] for e in entries] == list(range(1, len(entries) + 1)) and len(entries) <= 10
         preds = [round(e[1], 9) for e in entries]
         assert preds == sorted(preds, reverse=True)
+
+
+def test_factor_model_beats_the_mean_on_held_out_ratings(spark, sf001):
+    scored = modeling.score_holdout_with_factors(spark, sf001).collect()
+    mean = Pipeline(spark, sf001).bias_model().mean
+    assert scored
+
+    def rmse(pred):
+        return math.sqrt(sum((r.rating - pred(r)) ** 2 for r in scored) / len(scored))
+
+    assert rmse(lambda r: r.predicted) < rmse(lambda r: mean)
