@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.llm import bpe, language, ngram_model, packing, quality_rules, secrets, topk
+from hybridrank.llm import bpe, language, line_dedup, near_duplicates, ngram_model, packing, quality_rules, secrets, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +33,17 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", *quality_rules.MEASURES[:5], "base_failed", "kept", "quality")
 
 
+def near_duplicates_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, named by its smallest member."""
+    return near_duplicates.near_duplicate_groups(spark, _table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that other places keep, and how many lines went and stayed."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(spark, docs)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products for every 50th vector id, against all other vectors."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
