@@ -145,19 +145,19 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200,
     return good
 
 
-def rate_quality(spark: SparkSession, docs: DataFrame, min_quality: float = MIN_QUALITY) -> DataFrame:
-    """``docs`` with ``MEASURES``, ``base_failed``, the ``quality`` probability and the verdict ``kept``.
+def rate_quality(spark: SparkSession, measured: DataFrame, min_quality: float = MIN_QUALITY) -> DataFrame:
+    """The rows of ``measure_texts`` with ``base_failed``, the ``quality`` probability and the verdict ``kept``.
 
-    The measured rows are written once to the shared folder, so the votes are counted and applied
-    without reading the texts again.
+    They are written once to the shared folder, so the votes are counted and applied without reading
+    the texts again.
     """
     sizes = [len(group) for group in rules().values()]
     votes = [rule for group in rules().values() for rule in group.values()]
     pattern = F.concat_ws("", *(F.coalesce(v.cast("string"), F.lit("-")) for v in votes))
     taken = {"votes", "base_failed", "quality", "kept"}
-    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken))
+    measured = measured.select(*(F.col(f"`{c}`") for c in measured.columns if c.lower() not in taken))
     path = new_run_folder(spark, "quality")
-    measure_texts(docs).withColumns({"base_failed": base_failed(), "votes": pattern}).write.parquet(path)
+    measured.withColumns({"base_failed": base_failed(), "votes": pattern}).write.parquet(path)
     rated = spark.read.parquet(path)
 
     found = rated.groupBy("votes").count().collect()
@@ -174,4 +174,6 @@ def rate_quality(spark: SparkSession, docs: DataFrame, min_quality: float = MIN_
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is judged good, with their own columns only."""
-    return rate_quality(spark, docs).where("kept").select(*docs.columns)
+    own = [F.col(f"`{c}`").alias(f"doc_{i}") for i, c in enumerate(docs.columns)]
+    rated = rate_quality(spark, measure_texts(docs.select(*own, "text"))).where("kept")
+    return rated.select(*(F.col(f"doc_{i}").alias(c) for i, c in enumerate(docs.columns)))

@@ -29,7 +29,7 @@ def _in_fold(count: int, fold: int):
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts, posterior and verdict for each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    rated = quality_rules.rate_quality(spark, docs)
+    rated = quality_rules.rate_quality(spark, quality_rules.measure_texts(docs).drop("text"))
     return rated.select("doc_id", *quality_rules.MEASURES[:5], "base_failed", "kept", "quality")
 
 
