@@ -48,11 +48,12 @@ def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
         before = now
 
 
-def similar_groups(spark: SparkSession, buckets: DataFrame, verify, near=None) -> DataFrame:
+def similar_groups(spark: SparkSession, buckets: DataFrame, comparer, near=None) -> DataFrame:
     """Groups of similar items, given ``buckets`` (``bucket``, ``item``, ...) that every similar pair shares.
 
-    ``verify`` keeps the similar ones of a table of pairs (``a``, ``b``); ``near`` is a cheap first test on
-    the bucket columns of both sides (``x`` and ``y``).  First every item is compared with the smallest
+    ``comparer`` gets the table of all items (``item``) that share a bucket, and returns a function that
+    keeps the similar ones of a table of pairs (``a``, ``b``).  ``near`` is a cheap first test on the bucket
+    columns of both sides (``x`` and ``y``).  First every item is compared with the smallest
     item of each of its buckets.  That settles a group of many near copies at the cost of its size.  Then
     all pairs that share a bucket but not yet a group are compared, so no link is missed.
     """
@@ -60,6 +61,7 @@ def similar_groups(spark: SparkSession, buckets: DataFrame, verify, near=None) -
     shared = buckets.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
     shared = stored(spark, shared, "buckets")
     held = stored(spark, buckets.join(sized(shared), "bucket"), "bucket-items")
+    verify = comparer(held.select("item").distinct())
     first = held.alias("x").join(held.where("item = low").alias("y"), "bucket").where(F.col("x.item") > F.col("y.item"))
     pairs = first.where(near("x", "y")).select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct()
     links = stored(spark, verify(pairs), "similar")

@@ -156,15 +156,18 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
             chosen = pa.array(np.concatenate(keep) if keep else np.zeros(0, bool))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(chosen)
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(spark, pairs, "candidates")
-        wanted = stored(spark, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared")
+    def comparer(compared: DataFrame):
+        wanted = stored(spark, compared.withColumnRenamed("item", "doc_id"), "compared")
         texts = stored(spark, docs.join(sized(wanted), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
         left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-        both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return B.map_batches(both, compare, "a long, b long")
 
-    groups = similar_groups(spark, buckets, verify)
+        def verify(pairs: DataFrame) -> DataFrame:
+            both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+            return B.map_batches(both, compare, "a long, b long")
+
+        return verify
+
+    groups = similar_groups(spark, buckets, comparer)
     named = copies.join(sized(groups), "item", "left").select("words", F.coalesce("leader", "item").alias("group_id"))
     joined = sketched.select("doc_id", "words").join(named, "words", "left")
     return joined.groupBy("doc_id").agg(F.min(F.coalesce("group_id", "doc_id")).alias("group_id"))
