@@ -24,7 +24,7 @@ from hybridrank.llm import batches as B
 from hybridrank.session import is_local, local_path, new_run_folder
 
 #: Bytes of text whose counts make one part of a table, on average; bounds the memory of one task.
-PART_BYTES = 48 << 20
+PART_BYTES = 12 << 20
 #: Tokens counted before a task hands its counts on.
 FLUSH_TOKENS = 1 << 22
 #: Bytes of text scored at once; many lookups together read the mapped arrays in order.
