@@ -27,7 +27,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 CHUNK_MASK = np.uint32((1 << 9) - 1)
 WINDOW = 8
 #: Bytes of chunk texts and ids that a worker keeps before it starts afresh.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 _codecs: dict[str, TextCodec] = {}

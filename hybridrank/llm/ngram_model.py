@@ -26,9 +26,9 @@ from hybridrank.session import is_local, local_path, new_run_folder
 #: Bytes of text whose counts make one part of a table, on average; bounds the memory of one task.
 PART_BYTES = 12 << 20
 #: Tokens counted before a task hands its counts on.
-FLUSH_TOKENS = 1 << 22
+FLUSH_TOKENS = 1 << 21
 #: Bytes of text scored at once; many lookups together read the mapped arrays in order.
-SCORE_BYTES = 8 << 20
+SCORE_BYTES = 4 << 20
 END = np.uint64(0x5E11D0FACE0FF1CE)
 
 _open: dict[str, np.ndarray] = {}

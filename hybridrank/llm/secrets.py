@@ -27,13 +27,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 #: Strings that the models judge.
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+#: Examples of ordinary strings; longer ones are left out, since they are the ones in question.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])")
 
 KINDS = ["assign", "access", "hex", "random"]
 #: Texts that the models learn from: those with the lowest hash of their content.
 SAMPLE_TEXTS = 20_000
 #: Least log-likelihood ratio (natural log) for each character of a string.
 MIN_RATIO = 1.0
+#: How many pairs' worth a character's overall share counts beside the pairs seen.
+PRIOR_PAIRS = 20
 REDACTED = "[secret]"
 
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
@@ -91,11 +94,14 @@ def learn_strings(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> np.ndarr
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0][at]), pa.array(counts[1][at])], ["pair", "random", "ordinary"])
 
     rows = B.map_batches(sample, count, "pair long, random long, ordinary long").groupBy("pair").agg(F.sum("random"), F.sum("ordinary")).collect()
-    counts = np.ones((2, _SIZE * _SIZE))
+    counts = np.zeros((2, _SIZE * _SIZE))
     for pair, random, ordinary in rows:
         counts[:, pair] += random, ordinary
     counts = counts.reshape(2, _SIZE, _SIZE)
-    share = np.log(counts / counts.sum(2, keepdims=True))
+    # After a rarely seen character, the next one's overall share decides.
+    alone = counts.sum(1, keepdims=True) + 1
+    alone /= alone.sum(2, keepdims=True)
+    share = np.log((counts + PRIOR_PAIRS * alone) / (counts.sum(2, keepdims=True) + PRIOR_PAIRS))
     return share[0] - share[1]
 
 
