@@ -203,7 +203,7 @@ def pair_similarity(pairs: DataFrame, weights: DataFrame, a: str = "item_a", b:
 
 def near_duplicates(pairs: DataFrame, items: DataFrame, threshold: float = 0.95) -> DataFrame:
     """item_a < item_b with cosine at least ``threshold``, with both titles."""
-    close = pairs.where((F.col("seed_id") < F.col("item_id")) & (F.round("similarity", ROUND) >= F.lit(threshold)))
+    close = pairs.where((F.col("seed_id") < F.col("item_id")) & (F.col("similarity") >= F.lit(threshold)))
     titles = items.select("item_id", "title")
     return (
         close.select(F.col("seed_id").alias("item_a"), F.col("item_id").alias("item_b"), "similarity")

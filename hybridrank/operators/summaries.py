@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUBSCORE_KEYS = ("Overall", "Story", "Animation", "Sound", "Character", "Enjoyment")
@@ -89,10 +89,17 @@ def co_liked_items(best_pairs: DataFrame, min_common: int = 3) -> DataFrame:
 
 
 def review_edits(raw_reviews: DataFrame) -> DataFrame:
-    """Reviews whose fetches differ in score or text, with first and last score."""
-    score = F.when(F.isnan("score"), F.lit(None).cast("double")).otherwise(F.col("score"))
+    """Reviews whose fetches differ in score or text, with first and last score.
+
+    NaN equals NaN and null equals null, but a change from one to the other is an edit.  Both are
+    reported as null.
+    """
+
+    def known(score: str) -> Column:
+        return F.when(~F.isnan(score), F.col(score))
+
     fetches = raw_reviews.select(
-        "uid", "crawled_at", score.alias("score"), F.sha2(F.col("text"), 256).alias("text_hash")
+        "uid", "crawled_at", "score", F.sha2(F.col("text"), 256).alias("text_hash")
     ).distinct()
     per = fetches.groupBy("uid").agg(
         F.count_distinct("crawled_at").alias("fetches"),
@@ -104,7 +111,7 @@ def review_edits(raw_reviews: DataFrame) -> DataFrame:
     )
     return per.where(F.col("versions") > 1).select(
         F.col("uid").alias("review_id"), "fetches",
-        F.col("first.score").alias("first_score"), F.col("last.score").alias("last_score"),
+        known("first.score").alias("first_score"), known("last.score").alias("last_score"),
         "first_at", "last_at",
         (~F.col("first.text_hash").eqNullSafe(F.col("last.text_hash"))).alias("text_changed"),
     )

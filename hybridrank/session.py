@@ -92,29 +92,27 @@ def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system.  A path without a scheme belongs to the cluster's default one."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, on any Hadoop file system."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, files = _hadoop_path(spark, path)
+    return files.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, on any Hadoop file system."""
+    p, files = _hadoop_path(spark, path)
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file (used to record finished stages)."""
-    if is_local(path):
-        lp = local_path(path)
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        tmp = f"{lp}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, lp)
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
+    p, files = _hadoop_path(spark, path)
+    out = files.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()

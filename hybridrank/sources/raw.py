@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hybridrank.session import is_folder
+
 ANIMES = T.StructType(
     [
         T.StructField("uid", T.LongType()),
@@ -68,8 +70,11 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_raw(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Read one raw table as a stream of fetches (the table's files in ``data_dir``)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """Read one raw table as a stream of fetches, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir.rstrip("/"))
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir.rstrip("/"))

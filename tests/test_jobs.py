@@ -67,7 +67,30 @@ def test_batch_resumes_without_loss_or_repeats(spark, sf0001, scratch):
     items = sample.items().count()
     requests = {(r[0], r[1]) for r in full}
     assert len(requests) <= users * items
-    assert any(r[0].isdigit() for r in rows(sample.users())) or True
+
+
+def test_streams_read_folder_tables_in_several_batches(spark, odd, scratch):
+    data = f"{scratch}/tables"
+    # Dealt by fetch time, latest first, so that later batches bring older fetches and edits meet out of order.
+    for table in ("animes", "reviews"):
+        raw = spark.read.parquet(f"{odd}/{table}.parquet")
+        raw.repartitionByRange(4, F.desc("crawled_at")).write.parquet(f"{data}/{table}.parquet")
+    assert diff(rows(streaming.stream_upsert_ratings(spark, data)), rows(catalog.load_ratings(spark, data))) == ""
+    assert diff(rows(streaming.stream_catalog_upsert(spark, data)), rows(catalog.load_items(spark, data))) == ""
+    stats = rows(streaming.stream_item_rating_stats(spark, data))
+    assert stats and diff(stats, rows(insights.item_rating_summary(spark, data).select("item_id", "reviews", "ratings", "mean_rating"))) == ""
+
+
+def test_review_edits_tell_nan_from_null(spark):
+    # Made-up fetches: one review goes from NaN to null, one stays NaN.
+    from datetime import datetime
+
+    from hybridrank.operators.summaries import review_edits
+
+    fetches = [(1, datetime(2020, 1, 1), float("nan"), "a"), (1, datetime(2020, 1, 2), None, "a"),
+               (2, datetime(2020, 1, 1), float("nan"), "b"), (2, datetime(2020, 1, 2), float("nan"), "b")]
+    found = review_edits(spark.createDataFrame(fetches, "uid long, crawled_at timestamp, score double, text string")).collect()
+    assert [(r.review_id, r.first_score, r.last_score, r.text_changed) for r in found] == [(1, None, None, False)]
 
 
 def test_kmeans_laws(spark, sf001):
