@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrank.operators import prepare, summaries, validate
-from hybridrank.operators.upsert import upsert_latest
+from hybridrank.operators.upsert import read_upserted, upsert_latest
 from hybridrank.plans.pipeline import Pipeline
 from hybridrank.session import new_run_folder
 from hybridrank.sources.files import csv_scan, csv_sink, materialize
@@ -101,16 +101,15 @@ def checkpoint_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_job(spark: SparkSession, raw: DataFrame, build, key: str, cutoff: str, name: str) -> DataFrame:
-    folder = new_run_folder(spark, name)
+    table = new_run_folder(spark, name)
     before = raw.where(F.col("crawled_at") < F.to_timestamp(F.lit(cutoff)))
     after = raw.where(F.col("crawled_at") >= F.to_timestamp(F.lit(cutoff)))
-    table = f"{folder}/table"
-    upsert_latest(spark, table, build(before), key, work=f"{folder}/work")
+    upsert_latest(spark, table, build(before), key)
     batch = build(after)
-    upsert_latest(spark, table, batch, key, work=f"{folder}/work")
+    upsert_latest(spark, table, batch, key)
     # Merging the same batch again leaves the table unchanged.
-    upsert_latest(spark, table, batch, key, work=f"{folder}/work")
-    return spark.read.parquet(table).drop("__bucket")
+    upsert_latest(spark, table, batch, key)
+    return read_upserted(spark, table)
 
 
 def merge_item_updates(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:

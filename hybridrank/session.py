@@ -116,3 +116,18 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out = files.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it does not exist."""
+    p, files = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(p)] if files.exists(p) else []
+
+
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that readers see in full or not at all."""
+    draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    write_marker(spark, draft, text)
+    source, files = _hadoop_path(spark, draft)
+    if not files.rename(source, _hadoop_path(spark, path)[0]):
+        raise OSError(f"could not publish {path}")

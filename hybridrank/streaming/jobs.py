@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrank.operators import prepare
-from hybridrank.operators.upsert import BUCKET_COL, upsert_latest
+from hybridrank.operators.upsert import read_upserted, upsert_latest
 from hybridrank.operators.validate import is_blank
 from hybridrank.session import new_run_folder, path_exists
 from hybridrank.sources.raw import read_raw, stream_raw
@@ -26,31 +26,32 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 
 def maintain_latest(spark: SparkSession, data_dir: str, table: str, build, key: str, folder: str,
-                    max_files: int | None = None) -> str:
-    """Stream ``table`` and upsert each batch, reduced by ``build``, into ``folder``/table."""
+                    max_files: int | None = None) -> DataFrame:
+    """Stream ``table``, upsert each batch, reduced by ``build``, into ``folder``/table, and return that table."""
     target = f"{folder}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, target, build(batch), key, work=f"{folder}/work")
+        upsert_latest(spark, target, build(batch), key)
 
     _run(stream_raw(spark, data_dir, table, max_files), handle, f"{folder}/checkpoint")
-    return target
+    current = read_upserted(spark, target)
+    return build(read_raw(spark, data_dir, table).limit(0)) if current is None else current
 
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings table kept current from a stream of review fetches."""
     folder = folder or new_run_folder(spark, "stream_ratings")
-    target = maintain_latest(spark, data_dir, "reviews", lambda b: prepare.load_ratings(b, keep_crawled_at=True),
-                             "review_id", folder)
-    return spark.read.parquet(target).select("review_id", "user_id", "item_id", "rating", "liked")
+    current = maintain_latest(spark, data_dir, "reviews", lambda b: prepare.load_ratings(b, keep_crawled_at=True),
+                              "review_id", folder)
+    return current.select("review_id", "user_id", "item_id", "rating", "liked")
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The items table kept current from a stream of title fetches."""
     folder = folder or new_run_folder(spark, "stream_items")
-    target = maintain_latest(spark, data_dir, "animes", lambda b: prepare.load_items(b, keep_crawled_at=True),
-                             "item_id", folder)
-    return spark.read.parquet(target).select("item_id", "title", "text", "tags")
+    current = maintain_latest(spark, data_dir, "animes", lambda b: prepare.load_items(b, keep_crawled_at=True),
+                              "item_id", folder)
+    return current.select("item_id", "title", "text", "tags")
 
 
 def _review_reasons(batch: DataFrame, known_items: DataFrame, known_users: DataFrame) -> DataFrame:
@@ -80,11 +81,11 @@ def stream_quarantine_reviews(spark: SparkSession, data_dir: str, folder: str |
     known_items = read_raw(spark, data_dir, "animes").select(F.col("uid").alias("anime_uid")).distinct() \
         .withColumn("__ki", F.lit(True)).cache()
     known_users = read_raw(spark, data_dir, "profiles").select("profile").distinct().withColumn("__ku", F.lit(True)).cache()
-    target = maintain_latest(spark, data_dir, "reviews", lambda b: _review_reasons(b, known_items, known_users),
-                             "review_id", folder)
+    current = maintain_latest(spark, data_dir, "reviews", lambda b: _review_reasons(b, known_items, known_users),
+                              "review_id", folder)
     known_items.unpersist()
     known_users.unpersist()
-    return spark.read.parquet(target).select("review_id", F.explode("reasons").alias("reason"))
+    return current.select("review_id", F.explode("reasons").alias("reason"))
 
 
 def stream_item_rating_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -104,11 +105,11 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str, folder: str | N
         incoming = prepare.load_ratings(batch, keep_crawled_at=True)
         if not path_exists(spark, f"{part}/_SUCCESS"):
             inc = incoming.select("review_id", "item_id", "rating", "crawled_at")
-            if path_exists(spark, state):
-                old = spark.read.parquet(state).select("review_id", "item_id", "rating", "crawled_at") \
-                    .join(inc.select("review_id"), "review_id", "left_semi")
-            else:
+            known = read_upserted(spark, state)
+            if known is None:
                 old = inc.limit(0)
+            else:
+                old = known.select(*inc.columns).join(inc.select("review_id"), "review_id", "left_semi")
             merged = prepare.dedup_keep_last(old.unionByName(inc), "review_id", ["crawled_at"])
             change = merged.withColumn("__sign", F.lit(1)).unionByName(old.withColumn("__sign", F.lit(-1)))
             delta = change.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(
@@ -117,7 +118,7 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str, folder: str | N
                 F.sum(F.coalesce(F.col("rating"), F.lit(0.0)) * F.col("__sign")).alias("rating_sum"),
             )
             delta.write.mode("overwrite").parquet(part)
-        upsert_latest(spark, state, incoming, "review_id", work=f"{folder}/work")
+        upsert_latest(spark, state, incoming, "review_id")
 
     _run(stream_raw(spark, data_dir, "reviews"), handle, f"{folder}/checkpoint")
     if not path_exists(spark, deltas):
@@ -147,10 +148,11 @@ def stream_daily_review_counts(spark: SparkSession, data_dir: str, folder: str |
         rows = batch.select(F.to_date(F.col("w.start")).alias("day"), "uid", "fetches",
                             F.lit(batch_id).cast("long").alias("batch_id"))
         rows = rows.withColumn("pair", F.struct("day", "uid"))
-        upsert_latest(spark, target, rows, "pair", work=f"{folder}/work", order_col="batch_id")
+        upsert_latest(spark, target, rows, "pair", order_col="batch_id")
 
     _run(per_pair, handle, f"{folder}/checkpoint", output_mode="update")
-    if not path_exists(spark, target):
+    pairs = read_upserted(spark, target)
+    if pairs is None:
         return spark.createDataFrame([], "day date, fetches bigint, reviews bigint")
-    return spark.read.parquet(target).drop(BUCKET_COL).groupBy("day").agg(
+    return pairs.groupBy("day").agg(
         F.sum("fetches").cast("bigint").alias("fetches"), F.count("*").alias("reviews"))

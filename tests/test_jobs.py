@@ -81,6 +81,33 @@ def test_streams_read_folder_tables_in_several_batches(spark, odd, scratch):
     assert stats and diff(stats, rows(insights.item_rating_summary(spark, data).select("item_id", "reviews", "ratings", "mean_rating"))) == ""
 
 
+def test_upsert_stopped_before_its_switch_loses_nothing(spark, scratch, monkeypatch):
+    from hybridrank.operators import upsert
+
+    def batch(*rows_):
+        return spark.createDataFrame(list(rows_), "id long, crawled_at long, value string")
+
+    table = f"{scratch}/upserted"
+    assert upsert.read_upserted(spark, table) is None
+    upsert.upsert_latest(spark, table, batch(), "id")
+    assert upsert.read_upserted(spark, table).count() == 0
+    upsert.upsert_latest(spark, table, batch((1, 1, "a"), (2, 5, "b"), (None, 1, "n")), "id")
+    before = {(1, 1, "a"), (2, 5, "b"), (None, 1, "n")}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    newer = batch((1, 2, "c"), (2, 4, "late"), (3, 1, "d"))
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "publish_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.upsert_latest(spark, table, newer, "id")
+    assert set(map(tuple, upsert.read_upserted(spark, table).collect())) == before
+    for _ in range(2):
+        upsert.upsert_latest(spark, table, newer, "id")
+        assert set(map(tuple, upsert.read_upserted(spark, table).collect())) == {(1, 2, "c"), (2, 5, "b"), (3, 1, "d"), (None, 1, "n")}
+
+
 def test_review_edits_tell_nan_from_null(spark):
     # Made-up fetches: one review goes from NaN to null, one stays NaN.
     from datetime import datetime
