@@ -205,3 +205,14 @@ def test_encoding_equals_the_tokenizers_library(spark, docs, rows, vocabulary):
     digest = lambda x: hashlib.sha256(repr(x).encode()).hexdigest()
     want = Counter(digest((r[0], plain.encode(r[1] or "", add_special_tokens=False).ids, r[1] or "")) for r in rows)
     assert Counter(digest((r.doc_id, r.token_ids, r.decoded_text)) for r in got) == want
+
+
+def test_line_simhash_is_the_majority_of_its_words(spark):
+    # Made-up lines; the last has enough words to need the wide counts.
+    texts = ["one", "One, two three two", "a b c d", " ".join(f"w{i}" for i in range(17_000)), "?!", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = {i: sorted(set(re.findall(r"\w+", t.lower()))) for i, t in enumerate(texts) if t}
+    every = spark.createDataFrame([(w,) for w in sorted(set().union(*words.values()))], "word string")
+    hashes = {r.word: r.h for r in every.selectExpr("word", "xxhash64(word) h").collect()}
+    got = {r.doc_id: r.simhash & (1 << 64) - 1 for r in line_dedup.hashed_lines(table).collect()}
+    assert got == {i: sum(1 << b for b in range(64) if 2 * sum(hashes[w] >> b & 1 for w in ws) > len(ws)) for i, ws in words.items() if ws}
