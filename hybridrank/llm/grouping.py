@@ -49,7 +49,7 @@ def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def similar_groups(spark: SparkSession, buckets: DataFrame, comparer, near=None) -> DataFrame:
-    """Groups of similar items, given ``buckets`` (``bucket``, ``item``, ...) that every similar pair shares.
+    """Groups of similar items, given ``buckets`` (``bucket``, ``item``, ...) that every similar pair shares.  Its rows may repeat.
 
     ``comparer`` gets the table of all items (``item``) that share a bucket, and returns a function that
     keeps the similar ones of a table of pairs (``a``, ``b``).  ``near`` is a cheap first test on the bucket
@@ -60,7 +60,7 @@ def similar_groups(spark: SparkSession, buckets: DataFrame, comparer, near=None)
     near = near or (lambda x, y: F.lit(True))
     shared = buckets.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
     shared = stored(spark, shared, "buckets")
-    held = stored(spark, buckets.join(sized(shared), "bucket"), "bucket-items")
+    held = stored(spark, buckets.join(sized(shared), "bucket").distinct(), "bucket-items")
     verify = comparer(held.select("item").distinct())
     first = held.alias("x").join(held.where("item = low").alias("y"), "bucket").where(F.col("x.item") > F.col("y.item"))
     pairs = first.where(near("x", "y")).select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct()

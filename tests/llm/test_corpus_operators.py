@@ -207,12 +207,39 @@ def test_encoding_equals_the_tokenizers_library(spark, docs, rows, vocabulary):
     assert Counter(digest((r.doc_id, r.token_ids, r.decoded_text)) for r in got) == want
 
 
-def test_line_simhash_is_the_majority_of_its_words(spark):
-    # Made-up lines; the last has enough words to need the wide counts.
-    texts = ["one", "One, two three two", "a b c d", " ".join(f"w{i}" for i in range(17_000)), "?!", None]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    words = {i: sorted(set(re.findall(r"\w+", t.lower()))) for i, t in enumerate(texts) if t}
-    every = spark.createDataFrame([(w,) for w in sorted(set().union(*words.values()))], "word string")
-    hashes = {r.word: r.h for r in every.selectExpr("word", "xxhash64(word) h").collect()}
-    got = {r.doc_id: r.simhash & (1 << 64) - 1 for r in line_dedup.hashed_lines(table).collect()}
-    assert got == {i: sum(1 << b for b in range(64) if 2 * sum(hashes[w] >> b & 1 for w in ws) > len(ws)) for i, ws in words.items() if ws}
+def test_lines_alike_are_all_compared(spark):
+    # Made-up lines of 4 to 100 words; each has copies with up to a fifth of the words edited, at random or side by side.
+    rng = random.Random(11)
+    words = [f"{'x' * rng.randint(0, 9)}{i}" for i in range(400)]
+    lines = []
+    for n in [*range(4, 31), 37, 44, 50, 63, 75, 88, 100]:
+        line = rng.choices(words, k=n)
+        lines.append(line)
+        for turn in range(4):
+            copy, start = list(line), rng.randrange(n)
+            for e in range(1 if turn == 0 else n // 5):
+                at = rng.randrange(len(copy)) if turn < 3 else (start + e) % len(copy)
+                copy[at: at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+            lines.append(copy)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    leader = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            most = max(len(a), len(b)) // 5
+            if abs(len(a) - len(b)) <= most and distance(a, b) <= most:
+                leader = [leader[j] if x == leader[i] else x for x in leader]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    kept = {r.doc_id for r in line_dedup.remove_repeated_lines(spark, table).where("n_removed = 0").collect()}
+    first = {}
+    for i, x in enumerate(leader):
+        first.setdefault(x, i)
+    assert len(first) < len(lines) / 2
+    assert kept == set(first.values())
