@@ -1,7 +1,9 @@
 """Packing documents into training windows beside documents that read alike.
 
-Documents are dealt evenly into shards.  Each shard has a BM25 inverted index over its tokens.  A
-window starts with the next unused document; the index returns the seed's nearest unused neighbours,
+Documents are ordered by their most telling tokens and cut into shards of even size, so documents that
+share those tokens meet in a shard however many shards there are; a group too large for one shard is
+parted by the next token, and equal documents by a salt.  Each shard has a BM25 inverted index over its
+tokens, with document frequencies and the mean length taken over all documents.  A window starts with the next unused document; the index returns the seed's nearest unused neighbours,
 which fill the window in that order.  A document that does not fit is cut, and its rest opens the next
 window and is the next seed.  So every window but a shard's last is full, and each token lies in
 exactly one piece.
@@ -12,20 +14,28 @@ An empty table gives no pieces.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hybridrank.llm import batches as B
 from hybridrank.llm.bpe import codec, load_tokenizer
+from hybridrank.llm.grouping import stored
 
 WINDOW_TOKENS = 2048
 #: The id that ends every document.
 END_ID = 1
 #: Characters of text in a shard, on average; bounds the memory of one task.
 SHARD_CHARS = 8_000_000
+#: Tokens after which a shard is closed, should one task get far more text than others.
+SHARD_TOKENS = 6_000_000
+#: Most telling tokens that place a document.
+PLACE_TERMS = 3
 #: A seed asks the index for its most telling tokens, taken from the whole document.
 QUERY_TERMS = 12
 K1, BM25_B = 1.2, 0.75
@@ -41,21 +51,37 @@ PIECES = T.StructType([
 ])
 
 
+class Statistics:
+    """The number of documents, their mean length and each token's document frequency, over the whole corpus."""
+
+    def __init__(self, documents: int, tokens: int, frequency: np.ndarray):
+        self.mean = tokens / max(1, documents)
+        self.frequency = frequency
+        self.idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+
+    def weigh(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, token and BM25 weight of every distinct token of each document, in this order."""
+        doc, term, count = _distinct(documents)
+        lengths = np.array([len(d) for d in documents])
+        return doc, term, self.idf[term] * count * (K1 + 1) / (count + K1 * (1 - BM25_B + BM25_B * lengths[doc] / self.mean))
+
+
+def _distinct(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, token and number of occurrences of every distinct token of each document."""
+    # One integer per token, document first, so that sorting brings equal tokens of a document together.
+    keys = np.concatenate(documents).astype(np.int64) | np.repeat(np.arange(len(documents)), [len(d) for d in documents]) << 32
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(np.append(first, len(keys)))
+
+
 class Bm25Index:
     """An inverted index over the token ids of one shard's documents."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], statistics: Statistics):
         n = len(documents)
-        lengths = np.array([len(d) for d in documents])
-        # One integer per token, document first, so that sorting brings equal tokens of a document together.
-        keys = np.concatenate(documents).astype(np.int64) | np.repeat(np.arange(n), lengths) << 32
-        keys.sort()
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        count = np.diff(np.append(first, len(keys)))
-        doc, term = keys[first] >> 32, keys[first] & 0xFFFFFFFF
+        doc, term, weight = statistics.weigh(documents)
         df = np.bincount(term)
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - BM25_B + BM25_B * lengths[doc] / lengths.mean()))
 
         by_doc = np.searchsorted(doc, np.arange(n + 1))
         order = np.lexsort((-np.where(df[term] > 1, weight, 0), doc))
@@ -82,9 +108,9 @@ class Bm25Index:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def pack_shard(documents: list[np.ndarray], window: int = WINDOW_TOKENS) -> list[tuple[int, int, int, int, int]]:
+def pack_shard(documents: list[np.ndarray], statistics: Statistics, window: int = WINDOW_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover the documents' tokens."""
-    index = Bm25Index(documents)
+    index = Bm25Index(documents, statistics)
     unused = np.ones(len(documents), bool)
     pieces, sequence, filled, following = [], 0, 0, 0
     near: list[int] = []
@@ -112,6 +138,49 @@ def pack_shard(documents: list[np.ndarray], window: int = WINDOW_TOKENS) -> list
             near = near[near.index(doc) + 1:] if doc in near else []
 
 
+def _documents(ids: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint32) for x in ids]
+
+
+def _slices(ids: pa.Array) -> Iterator[list[np.ndarray]]:
+    return (_documents(ids[i:j]) for i, j in B.slices(ids))
+
+
+def corpus_statistics(tokens: DataFrame) -> Statistics:
+    """The statistics of all documents in ``tokens`` (column ``ids``)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency, documents, total = np.zeros(1, np.int64), 0, 0
+        for batch in batches:
+            for held in _slices(batch.column(0)):
+                found = np.bincount(_distinct(held)[1], minlength=len(frequency))
+                found[: len(frequency)] += frequency
+                frequency, documents, total = found, documents + len(held), total + sum(map(len, held))
+        at = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, [-1, -2])), pa.array(np.append(frequency[at], [documents, total]))], ["at", "n"])
+
+    table = B.map_batches(tokens.select("ids"), count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    n = dict(zip(table["at"].to_pylist(), table["n"].to_pylist()))
+    frequency = np.zeros(max([0, *n]) + 1, np.int64)
+    for at, times in n.items():
+        if at >= 0:
+            frequency[at] = times
+    return Statistics(n.get(-1, 0), n.get(-2, 0), frequency)
+
+
+def telling_tokens(documents: list[np.ndarray], statistics: Statistics) -> np.ndarray:
+    """The ``PLACE_TERMS`` tokens of highest weight of each document that others have too, or -1."""
+    doc, term, weight = statistics.weigh(documents)
+    shared = statistics.frequency[term] > 1
+    doc, term, weight = doc[shared], term[shared], weight[shared]
+    order = np.lexsort((term, -weight, doc))
+    rank = np.arange(len(order)) - np.searchsorted(doc, np.arange(len(documents)))[doc[order]]
+    chosen = rank < PLACE_TERMS
+    out = np.full((len(documents), PLACE_TERMS), -1, np.int64)
+    out[doc[order][chosen], rank[chosen]] = term[order][chosen]
+    return out
+
+
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """The pieces of all ``docs`` (``doc_id``, ``text``), each with its token ids as little-endian 32-bit numbers."""
     vocabulary = load_tokenizer(spark, tokenizer_path)
@@ -121,25 +190,45 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, wi
         end = np.array([END_ID], np.uint32).tobytes()
         return [pa.array([encode(t.as_py() or "").tobytes() + end for t in texts], pa.binary())]
 
-    def pack(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        ids = table["doc_id"].to_pylist()
-        documents = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["ids"]]
-        rows = pack_shard(documents, window)
-        return pa.Table.from_arrays([
+    docs = docs.select("doc_id", "text")
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tokens = stored(spark, B.append_columns(docs, ["text"], [B.column("ids", T.BinaryType())], tokenise).drop("text"), "tokens")
+    statistics = spark.sparkContext.broadcast(corpus_statistics(tokens))
+
+    def place(ids: pa.Array) -> list[pa.Array]:
+        found = [telling_tokens(held, statistics.value) for held in _slices(ids)]
+        return [pa.array(c) for c in np.concatenate([np.zeros((0, PLACE_TERMS), np.int64), *found]).T]
+
+    def pack(ids: list[int | None], documents: list[np.ndarray], sequence: int) -> pa.RecordBatch:
+        rows = pack_shard(documents, statistics.value, window)
+        return pa.RecordBatch.from_arrays([
             pa.array([ids[d] for d, *_ in rows], pa.int64()),
             pa.array([r[1] for r in rows], pa.int64()),
             pa.array([r[2] for r in rows], pa.int64()),
             pa.array([len(documents[r[0]]) for r in rows], pa.int64()),
-            pa.array([(shard << 32) + r[3] for r in rows], pa.int64()),
+            pa.array([sequence + r[3] for r in rows], pa.int64()),
             pa.array([r[4] for r in rows], pa.int64()),
             pa.array([documents[d][s: s + n].tobytes() for d, s, n, *_ in rows], pa.binary()),
         ], names=PIECES.names)
 
-    docs = docs.select("doc_id", "text")
-    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + chars // SHARD_CHARS
-    # Dealt by position, not by content, so that copies of one text spread over the shards.
-    dealt = docs.withColumn("shard", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(shards)).cast("long"))
-    tokens = B.append_columns(dealt, ["text"], [B.column("ids", T.BinaryType())], tokenise).drop("text")
-    return B.map_groups(tokens, ["shard"], pack, PIECES)
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        ids, documents, size = [], [], 0
+        for batch in batches:
+            for doc_id, document in zip(batch.column(0).to_pylist(), _documents(batch.column(1))):
+                if documents and size + len(document) > SHARD_TOKENS:
+                    yield pack(ids, documents, sequence)
+                    sequence += -(-size // window)
+                    ids, documents, size = [], [], 0
+                ids.append(doc_id)
+                documents.append(document)
+                size += len(document)
+        if documents:
+            yield pack(ids, documents, sequence)
+
+    names = [f"place_{k}" for k in range(PLACE_TERMS)]
+    placed = B.append_columns(tokens, ["ids"], [B.column(n, T.LongType()) for n in names], place)
+    order = [*names, "salt"]
+    placed = placed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
+    shards = placed.repartitionByRange(1 + chars // SHARD_CHARS, *order).sortWithinPartitions(*order)
+    return B.map_batches(shards.select("doc_id", "ids"), pack_all, PIECES)

@@ -156,6 +156,20 @@ def test_packing_places_every_token_once(spark, docs, rows, empty, vocabulary):
     assert packing.pack_documents(spark, empty, vocabulary).count() == 0
 
 
+def test_related_documents_meet_whatever_the_number_of_shards(spark, vocabulary, monkeypatch):
+    # Made-up texts on 30 subjects, each with a word of its own, in many small shards.
+    monkeypatch.setattr(packing, "SHARD_CHARS", 8_000)
+    subjects = "volcano guitar penguin bicycle cathedral mushroom satellite chess whale desert piano tiger castle vaccine glacier orchid submarine tennis honey marathon violin dragon lighthouse cactus telescope pirate cheese comet dolphin opera".split()
+    rng = random.Random(4)
+    texts = [(i, " ".join(rng.choices("the of and to in is was for on with as by at from".split(), k=60) + [f" {subjects[i % 30]}"] * 12)) for i in range(600)]
+    pieces = packing.pack_documents(spark, spark.createDataFrame(texts, "doc_id long, text string").repartition(4), vocabulary, 256).collect()
+    windows = defaultdict(set)
+    for p in pieces:
+        windows[p.sequence_id].add(p.doc_id % 30)
+    assert len({p.sequence_id >> 32 for p in pieces}) > 10
+    assert sum(map(len, windows.values())) < 1.5 * len(windows)
+
+
 def test_language_is_found_on_unseen_texts(spark, empty):
     rng = random.Random(3)
     sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["tion", "eau", "ou", "é"]}
