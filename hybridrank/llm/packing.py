@@ -36,8 +36,8 @@ SHARD_CHARS = 8_000_000
 SHARD_TOKENS = 6_000_000
 #: Most telling tokens that place a document.
 PLACE_TERMS = 3
-#: A seed asks the index for its most telling tokens, taken from the whole document.
-QUERY_TERMS = 12
+#: Tokens in more than one of so many documents are kept as a dense matrix, which is faster to sum.
+COMMON = 4
 K1, BM25_B = 1.2, 0.75
 
 PIECES = T.StructType([
@@ -79,32 +79,37 @@ class Bm25Index:
     """An inverted index over the token ids of one shard's documents."""
 
     def __init__(self, documents: list[np.ndarray], statistics: Statistics):
-        n = len(documents)
+        self._n = n = len(documents)
         doc, term, weight = statistics.weigh(documents)
         df = np.bincount(term)
+        self._terms, self._terms_at = term, np.searchsorted(doc, np.arange(n + 1))
 
-        by_doc = np.searchsorted(doc, np.arange(n + 1))
-        order = np.lexsort((-np.where(df[term] > 1, weight, 0), doc))
-        rank = np.arange(len(order)) - by_doc[doc[order]]
-        telling = order[(rank < QUERY_TERMS) & (df[term[order]] > 1)]
-        self._query_at = np.searchsorted(doc[telling], np.arange(n + 1)).tolist()
-        self._query = term[telling].tolist()
+        common = df * COMMON > n
+        self._column = np.where(common, np.cumsum(common) - 1, -1)
+        dense = common[term]
+        self._dense = np.zeros((n, np.count_nonzero(common)), np.float32)
+        self._dense[doc[dense], self._column[term[dense]]] = weight[dense]
 
         by_term = np.argsort(term, kind="stable")
         self._docs, self._weights = doc[by_term], weight[by_term]
-        self._at = np.searchsorted(term[by_term], np.arange(len(df) + 1)).tolist()
-        self._n = n
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents that share a telling token with ``seed``, best first."""
-        terms = self._query[self._query_at[seed]: self._query_at[seed + 1]]
-        if not terms:
-            return np.zeros(0, np.int64)
-        spans = [slice(self._at[t], self._at[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self._docs[s] for s in spans]),
-                            np.concatenate([self._weights[s] for s in spans]), self._n)
-        score *= unused
-        found = np.flatnonzero(score)
+        self._at = np.searchsorted(term[by_term], np.arange(len(df) + 1))
+        self._df = df
+
+    def neighbours(self, seed: int, unused: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` unused documents of highest score for all tokens of ``seed``, best first."""
+        terms = self._terms[self._terms_at[seed]: self._terms_at[seed + 1]]
+        column = self._column[terms]
+        asked = np.zeros(self._dense.shape[1], np.float32)
+        asked[column[column >= 0]] = 1
+        score = (self._dense @ asked).astype(np.float64)
+        rare = terms[(column < 0) & (self._df[terms] > 1)]
+        if len(rare):
+            spans = [slice(a, b) for a, b in zip(self._at[rare].tolist(), self._at[rare + 1].tolist())]
+            score += np.bincount(np.concatenate([self._docs[s] for s in spans]),
+                                 np.concatenate([self._weights[s] for s in spans]), self._n)
+        found = np.flatnonzero(unused & (score > 0))
+        if len(found) > most:
+            found = np.sort(found[np.argpartition(-score[found], most - 1)[:most]])
         return found[np.argsort(-score[found], kind="stable")]
 
 
@@ -113,7 +118,7 @@ def pack_shard(documents: list[np.ndarray], statistics: Statistics, window: int
     index = Bm25Index(documents, statistics)
     unused = np.ones(len(documents), bool)
     pieces, sequence, filled, following = [], 0, 0, 0
-    near: list[int] = []
+    near: Iterator[int] = iter(())
     while True:
         doc = next((d for d in near if unused[d]), None)
         if doc is None:
@@ -133,9 +138,8 @@ def pack_shard(documents: list[np.ndarray], statistics: Statistics, window: int
                 sequence, filled = sequence + 1, 0
                 opened = start < size
         if opened:  # this document is the first in the open window: it is the new seed
-            near = index.neighbours(doc, unused).tolist()
-        else:
-            near = near[near.index(doc) + 1:] if doc in near else []
+            # Each document has a token, so no more than these can be asked for before the next seed.
+            near = iter(index.neighbours(doc, unused, window).tolist())
 
 
 def _documents(ids: pa.Array) -> list[np.ndarray]:

@@ -156,6 +156,24 @@ def test_packing_places_every_token_once(spark, docs, rows, empty, vocabulary):
     assert packing.pack_documents(spark, empty, vocabulary).count() == 0
 
 
+def test_neighbours_are_ranked_by_all_tokens():
+    # Made-up token ids: common ones and rare ones, up to 200 different ones a document.
+    rng = np.random.default_rng(2)
+    held = [np.append(rng.zipf(1.3, rng.integers(5, 400)) % 3000 + 2, 1).astype(np.uint32) for _ in range(80)]
+    frequency = np.bincount(np.concatenate([np.unique(d) for d in held]), minlength=3002)
+    mean = sum(map(len, held)) / 80
+    index = packing.Bm25Index(held, packing.Statistics(80, sum(map(len, held)), frequency))
+    unused = np.arange(80) % 7 > 0
+    for seed in (0, 7, 14):
+        score = {}
+        for d in np.flatnonzero(unused):
+            times = Counter(held[d].tolist())
+            score[d] = sum(math.log1p((80 - frequency[t] + 0.5) / (frequency[t] + 0.5)) * times[t] * 2.2 / (times[t] + 1.2 * (0.25 + 0.75 * len(held[d]) / mean))
+                           for t in set(held[seed].tolist()) if times[t])
+        got = index.neighbours(seed, unused, 50)
+        assert np.allclose([score[d] for d in got], sorted(score.values(), reverse=True)[:50], rtol=1e-5)
+
+
 def test_related_documents_meet_whatever_the_number_of_shards(spark, vocabulary, monkeypatch):
     # Made-up texts on 30 subjects, each with a word of its own, in many small shards.
     monkeypatch.setattr(packing, "SHARD_CHARS", 8_000)
