@@ -2,7 +2,8 @@
 
 A document is the weighted set of its runs of five words (lower case).  A run weighs its number of
 occurrences times its inverse document frequency, scaled to lie between 1 and 2 so that common passages
-count less but never vanish.  Document frequencies are kept in a fixed number of hashed counters.
+count less but never vanish.  Document frequencies are exact: those of repeated runs lie in sorted files
+that workers map into memory, and any other run occurs once.
 
 A signature draws consistent weighted samples: two documents draw the same sample with a probability
 that follows their weighted Jaccard similarity.  Every run takes part in a few of the signature's
@@ -24,10 +25,11 @@ from pyspark.sql import types as T
 
 from hybridrank.llm import batches as B
 from hybridrank.llm.grouping import similar_groups, sized, stored
+from hybridrank.llm.ngram_model import PART_BYTES, Table, count_table, read_table, shared_folder
+from hybridrank.session import new_run_folder
 
 RUN_WORDS = 5
 MIN_SIMILARITY = 0.8
-COUNTERS = 1 << 20
 BANDS, BAND_ROWS = 24, 5
 PLACES = BANDS * BAND_ROWS
 #: Places of the signature that each run takes part in.
@@ -61,34 +63,29 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return runs[new], text[new], np.diff(np.append(new, len(runs))), whole
 
 
-def run_weights(docs: DataFrame) -> np.ndarray:
-    """The weight of one occurrence of a run, by the counter its hash falls into."""
+class RunWeights:
+    """The weight of one occurrence of a run, by the number of texts that have it."""
 
-    def count(batches):
-        counters, texts = np.zeros(COUNTERS, np.int64), 0
-        for batch in batches:
-            texts += batch.num_rows
-            for i, j in B.slices(batch.column(0)):
-                counters += np.bincount((_runs(batch.column(0)[i:j])[0] >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(counters)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(counters[at], texts))], ["at", "n"])
+    def __init__(self, repeated: Table, texts: int):
+        self.repeated, self.texts = repeated, max(2, texts)
 
-    table = B.map_batches(docs.select("text"), count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    at, n = table["at"].to_numpy(), table["n"].to_numpy()
-    total = max(2, n[at == -1].sum())
-    frequency = np.ones(COUNTERS)
-    frequency[at[at >= 0]] = n[at >= 0]
-    return (1 + np.clip(np.log(total / frequency) / np.log(total), 0, 1)).astype(np.float32)
+    def weigh(self, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        frequency = np.maximum(self.repeated.find(runs)[1], 1)
+        return counts * (1 + np.clip(np.log(self.texts / frequency) / np.log(self.texts), 0, 1)).astype(np.float32)
 
 
-def _weigh(weights: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return counts * weights[(runs >> np.uint64(44)).astype(np.int64)]
+def run_weights(spark: SparkSession, docs: DataFrame) -> RunWeights:
+    """Count in how many of the texts of ``docs`` each run occurs."""
+    size, texts = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    parts, folder = 1 + (size or 0) // PART_BYTES, shared_folder(spark, "runs")
+    made = count_table(docs.select("text"), folder, "runs", parts, lambda t: _runs(t)[0], None, new_run_folder(spark, "run-counts"), least=2)
+    return RunWeights(read_table(folder, "runs", parts, made)[0], texts)
 
 
-def signatures(weights: np.ndarray, runs: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+def signatures(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
     """One row of samples for each text; a text without runs has zeros."""
     best = np.full(texts * PLACES, ~np.uint64(0))
-    log_weight = np.log(_weigh(weights, runs, counts)).astype(np.float32)
+    log_weight = np.log(weights.weigh(runs, counts)).astype(np.float32)
     low = np.uint64(0xFFFF)
     for seed in _SEEDS:
         h = B.mix(runs ^ seed)
@@ -118,13 +115,13 @@ def signatures(weights: np.ndarray, runs: np.ndarray, text: np.ndarray, counts:
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(``doc_id``, ``group_id``) for every non-null id; the group is named by its smallest id."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    weights = spark.sparkContext.broadcast(run_weights(docs))
+    weights = run_weights(spark, docs)
 
     def sketch(batches):
         for batch in batches:
             for i, j in B.slices(batch.column(1)):
                 runs, text, counts, whole = _runs(batch.column(1)[i:j])
-                samples = signatures(weights.value, runs, text, counts, j - i).reshape(j - i, BANDS, BAND_ROWS)
+                samples = signatures(weights, runs, text, counts, j - i).reshape(j - i, BANDS, BAND_ROWS)
                 bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (j - i, BANDS))
                 for k in range(BAND_ROWS):
                     bands = B.mix(bands * np.uint64(0x9FB21C651E98DF25) + samples[:, :, k])
@@ -147,7 +144,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
                 sets = []
                 for c in (2, 3):
                     runs, text, counts, _ = _runs(batch.column(c)[i: i + 256])
-                    sets.append((runs ^ B.mix(text.astype(np.uint64)), text, _weigh(weights.value, runs, counts)))
+                    sets.append((runs ^ B.mix(text.astype(np.uint64)), text, weights.weigh(runs, counts)))
                 n = min(256, batch.num_rows - i)
                 total = sum(np.bincount(t, w, n) for _, t, w in sets)
                 _, x, y = np.intersect1d(sets[0][0], sets[1][0], assume_unique=True, return_indices=True)

@@ -87,9 +87,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(B.span_hashes(data, starts, ends), first[1:], END), first + np.arange(len(first))
 
 
-def _count_table(texts: DataFrame, folder: str, name: str, parts: int, keys_of: Callable[[pa.Array], np.ndarray],
-                 extra: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None, out: str) -> DataFrame:
-    """Counts keys over all ``texts`` into a ``Table``; ``extra`` sums up each part's keys and counts as rows (id, a, b, c, d)."""
+def count_table(texts: DataFrame, folder: str, name: str, parts: int, keys_of: Callable[[pa.Array], np.ndarray],
+                extra: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]] | None, out: str, least: int = 1) -> DataFrame:
+    """Counts keys over all ``texts`` into a ``Table``; ``extra`` sums up each part's keys and counts as rows (id, a, b, c, d).
+
+    Keys counted fewer than ``least`` times are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -117,8 +120,9 @@ def _count_table(texts: DataFrame, folder: str, name: str, parts: int, keys_of:
         keys, times = keys[order], times[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         keys, times = keys[first], np.add.reduceat(times.astype(np.int64), first)
+        keys, times = keys[times >= least], times[times >= least]
         _save(folder, f"{name}-keys", part, keys)
-        _save(folder, f"{name}-counts", part, times.astype(np.uint32 if times.max() < 1 << 32 else np.int64))
+        _save(folder, f"{name}-counts", part, times.astype(np.uint32 if times.max(initial=0) < 1 << 32 else np.int64))
         rows = [np.array([-1 - part]), np.array([len(keys)]), np.array([times.sum()]), np.zeros(1, np.int64), np.zeros(1, np.int64)]
         if extra:
             rows = [np.concatenate([a, b]) for a, b in zip(rows, extra(keys, times))]
@@ -130,7 +134,7 @@ def _count_table(texts: DataFrame, folder: str, name: str, parts: int, keys_of:
     return spark.read.parquet(out)
 
 
-def _table(folder: str, name: str, parts: int, made: DataFrame) -> tuple[Table, int]:
+def read_table(folder: str, name: str, parts: int, made: DataFrame) -> tuple[Table, int]:
     rows = {-1 - r["id"]: r for r in made.where("id < 0").collect()}
     return Table(folder, name, [rows[p]["a"] if p in rows else 0 for p in range(parts)]), sum(r["b"] for r in rows.values())
 
@@ -210,8 +214,8 @@ def learn_bigrams(spark: SparkSession, texts: DataFrame, folder: str | None = No
     size = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     parts, documents = 1 + (size[0] or 0) // PART_BYTES, size[1]
 
-    made = _count_table(texts, folder, "words", parts, lambda t: _tokens(t)[0], None, new_run_folder(spark, "word-counts"))
-    words, tokens = _table(folder, "words", parts, made)
+    made = count_table(texts, folder, "words", parts, lambda t: _tokens(t)[0], None, new_run_folder(spark, "word-counts"))
+    words, tokens = read_table(folder, "words", parts, made)
     start = int(words.starts[-1])
     if start >= 1 << 32:
         raise ValueError("more than 2**32 different words")
@@ -236,8 +240,8 @@ def learn_bigrams(spark: SparkSession, texts: DataFrame, folder: str | None = No
                 np.concatenate([before, zero(len(left)), often]),
                 *(np.concatenate([zero(len(right)), a, zero(4)]) for a in after))
 
-    made = _count_table(texts, folder, "pairs", parts, pair_keys, totals, new_run_folder(spark, "pair-counts"))
-    pairs, _ = _table(folder, "pairs", parts, made)
+    made = count_table(texts, folder, "pairs", parts, pair_keys, totals, new_run_folder(spark, "pair-counts"))
+    pairs, _ = read_table(folder, "pairs", parts, made)
     summed = made.where("id >= 0").groupBy("id").agg(*(F.sum(c).alias(c) for c in "abcd"))
     path = new_run_folder(spark, "word-contexts")
     summed.write.parquet(path)

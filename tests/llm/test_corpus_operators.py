@@ -92,6 +92,17 @@ def test_near_duplicates_are_found_and_others_left(spark, rows, empty):
     assert near_duplicates.drop_near_duplicates(spark, empty).count() == 0
 
 
+def test_rare_runs_keep_their_weight_among_millions(spark):
+    # Made-up texts: all share one passage; 400 of them have 10,000 more words each that occur nowhere else.
+    passage = " ".join(f"p{i}" for i in range(1004))
+    own = "array_join(transform(sequence(1, {1}), i -> concat({0}, '-', i)), ' ')"
+    long = spark.range(400).selectExpr("id doc_id", f"concat('{passage} ', {own.format('id', 10_000)}) text")
+    # With the passage at weight 1 and their 133 own runs at weight 2, these two have similarity 0.79.
+    two = spark.createDataFrame([(1000 + k, f"{passage} " + " ".join(f"{k}q{i}" for i in range(66 + k))) for k in (0, 1)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(spark, long.union(two)).collect()
+    assert len(groups) == 402 and all(r.doc_id == r.group_id for r in groups)
+
+
 def test_bit_sliced_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in np.round(rng.normal(size=9), 1)]) for i in range(300)]
