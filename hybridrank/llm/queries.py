@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.llm import bpe, language, line_dedup, near_duplicates, ngram_model, packing, quality_rules, secrets, topk
+from hybridrank.llm import bpe, collocations, language, line_dedup, near_duplicates, ngram_model, packing, quality_rules, secrets, topk
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def ranked_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most in excess of chance, with the counts behind their scores."""
+    return collocations.collocations(spark, _table(spark, data_dir, "documents"))
