@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.llm import bpe, collocations, language, line_dedup, near_duplicates, ngram_model, packing, quality_rules, secrets, topk
+from hybridrank.llm import bpe, collocations, language, line_dedup, near_duplicates, ngram_model, packing, quality_rules, secrets, topk, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words occur together most in excess of chance, with the counts behind their scores."""
     return collocations.collocations(spark, _table(spark, data_dir, "documents"))
+
+
+def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learnt from the labels of two of three folds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _in_fold(3, 1))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~_in_fold(3, 1))
+    scored = toxicity.score_toxicity(spark, docs, toxicity.learn_toxicity(spark, docs, labels))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
