@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hybridrank.operators.sampling import train_test_split
 from hybridrank.sources.files import materialize
 
 DAMPING = 10.0
@@ -169,23 +170,91 @@ def dense_ids(spark: SparkSession, keys: DataFrame, key: str, id_col: str, path:
     return materialize(spark, mapping, path)
 
 
-def fit_factors(spark: SparkSession, train: DataFrame, model: BiasModel, folder: str, rank: int = FACTORS,
-                epochs: int = EPOCHS, reg: float = REG, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(user_id, factors), (item_id, factors) from ALS on the bias model's residuals."""
-    from pyspark.ml.recommendation import ALS
+@dataclass
+class Residuals:
+    """What the bias model leaves of the training ratings, with dense ids for ALS."""
+
+    rows: DataFrame  # uidx, iidx, residual
+    users: DataFrame  # user_id, uidx
+    items: DataFrame  # item_id, iidx
+
 
+def residuals(spark: SparkSession, train: DataFrame, model: BiasModel, folder: str) -> Residuals:
+    """Stored once, so that several fits can share them."""
     users = dense_ids(spark, train, "user_id", "uidx", f"{folder}/user_ids")
     items = dense_ids(spark, train, "item_id", "iidx", f"{folder}/item_ids")
-    resid = with_item_terms(with_user_terms(train, model), model).select(
+    left = with_item_terms(with_user_terms(train, model), model).select(
         "user_id", "item_id", (F.col("rating") - raw_prediction(model)).alias("residual")
     )
-    data = resid.join(users, "user_id").join(items, "item_id").select("uidx", "iidx", "residual")
-    als = ALS(
+    rows = left.join(users, "user_id").join(items, "item_id").select("uidx", "iidx", "residual")
+    return Residuals(materialize(spark, rows, f"{folder}/residuals"), users, items)
+
+
+def factor_solver(rank: int = FACTORS, epochs: int = EPOCHS, reg: float = REG, seed: int = 42):
+    from pyspark.ml.recommendation import ALS
+
+    return ALS(
         rank=rank, maxIter=epochs, regParam=reg, userCol="uidx", itemCol="iidx", ratingCol="residual",
         seed=seed, nonnegative=False, implicitPrefs=False, coldStartStrategy="nan",
     )
-    fitted = als.fit(data)
+
+
+def factor_terms(fitted, left: Residuals) -> tuple[DataFrame, DataFrame]:
+    """(user_id, factors), (item_id, factors) of a fitted ALS model."""
     to_double = F.transform(F.col("features"), lambda x: x.cast("double"))
-    uf = fitted.userFactors.join(users, F.col("id") == F.col("uidx")).select("user_id", to_double.alias("factors"))
-    itf = fitted.itemFactors.join(items, F.col("id") == F.col("iidx")).select("item_id", to_double.alias("factors"))
+    uf = fitted.userFactors.join(left.users, F.col("id") == F.col("uidx")).select("user_id", to_double.alias("factors"))
+    itf = fitted.itemFactors.join(left.items, F.col("id") == F.col("iidx")).select("item_id", to_double.alias("factors"))
+    return uf, itf
+
+
+def fit_factors(spark: SparkSession, train: DataFrame, model: BiasModel, folder: str, rank: int = FACTORS,
+                epochs: int = EPOCHS, reg: float = REG, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(user_id, factors), (item_id, factors) from ALS on the bias model's residuals."""
+    left = residuals(spark, train, model, folder)
+    uf, itf = factor_terms(factor_solver(rank, epochs, reg, seed).fit(left.rows), left)
     return materialize(spark, uf, f"{folder}/user_factors"), materialize(spark, itf, f"{folder}/item_factors")
+
+
+def rmse(test: DataFrame, model: BiasModel, factors: tuple[DataFrame, DataFrame] = (None, None)) -> tuple[float | None, int]:
+    """The root mean squared error over ``test`` (user_id, item_id, rating), and its number of rows."""
+    error = F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2)))
+    return tuple(predict(test.select("user_id", "item_id", "rating"), model, *factors).agg(error, F.count("*")).first())
+
+
+TUNING_SCHEMA = "model string, regularisation double, validation_rows bigint, rmse double, chosen boolean, test_rmse double"
+
+
+def tune_factors(spark: SparkSession, train: DataFrame, test: DataFrame, scale_row, folder: str,
+                 candidates: tuple[float, ...] = (REG, 0.1, 0.3, 1.0), rank: int = FACTORS, parallel: int = 4) -> DataFrame:
+    """Choose between the biases alone and factors at several regularisations, on validation rows taken from ``train``.
+
+    All candidates are fitted on one stored table, several at a time.  The chosen model is fitted again on all
+    of ``train`` and its terms are written to ``folder``; only then is ``test`` looked at.
+    """
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark import inheritable_thread_target
+
+    inner = materialize(spark, train_test_split(train.select("review_id", "user_id", "item_id", "rating")), f"{folder}/inner_split")
+    fit, validation = inner.where("split = 'train'"), inner.where("split = 'test'")
+    biases = fit_biases(fit, scale_row)
+    base, n = rmse(validation, biases)
+    rows = [["biases", None, n, base, False, None]]
+    whole = fit_biases(train, scale_row)
+    if n and fit.limit(1).count():
+        left = residuals(spark, fit, biases, f"{folder}/inner")
+
+        @inheritable_thread_target(spark)
+        def measured(reg: float) -> list:
+            terms = factor_terms(factor_solver(rank, reg=reg).fit(left.rows), left)
+            return ["factors", reg, n, rmse(validation, biases, terms)[0], False, None]
+
+        with ThreadPool(parallel) as pool:
+            rows += pool.map(measured, candidates)
+    best = min(rows, key=lambda r: (float("inf") if r[3] is None else round(r[3], 9), r[0] != "biases", -(r[1] or 0)))
+    best[4] = True
+    whole.terms().write.mode("overwrite").parquet(f"{folder}/chosen_biases")
+    rows[0][5] = rmse(test, whole)[0]
+    if best is not rows[0]:
+        best[5] = rmse(test, whole, fit_factors(spark, train, whole, f"{folder}/chosen", rank, reg=best[1]))[0]
+    return spark.createDataFrame([tuple(r) for r in rows], TUNING_SCHEMA)

@@ -2,9 +2,9 @@
 
 Weights live in a long table ``(item_id, term, weight)``; no dense matrix is
 ever built.  Cosine similarity is an inverted-index join on ``term`` followed
-by a map-side combined sum per pair.  A term that occurs in very many titles
-is split over several tasks by salting, so no task holds all pairs of a hot
-term.  Shortlists rank positive pairs per seed with a row-number limit, which
+by a map-side combined sum per pair.  The titles of a very common term are cut
+into blocks of fixed size that are paired block by block, so the largest unit of
+work does not grow with the catalogue.  Shortlists rank positive pairs per seed with a row-number limit, which
 Spark applies partially before the shuffle; seeds with fewer than ``m``
 positive neighbours are padded with zero-similarity titles of lowest id.
 """
@@ -18,9 +18,8 @@ from hybridrank.functions.text import CLITIC_PATTERN, PLAIN_WORD, TOKEN_PATTERN,
 
 DEFAULT_M = 100
 ROUND = 9
-# Pairs per term handled by one task before a hot term is split by salting.
-TERM_ROWS_PER_SALT = 5_000
-MAX_TERM_SALT = 64
+# Titles of one term that are paired in one block; a block forms at most the square of it.
+BLOCK_TITLES = 5_000
 
 
 def kept_tokens(items: DataFrame, stop_words: list[str]) -> DataFrame:
@@ -29,9 +28,9 @@ def kept_tokens(items: DataFrame, stop_words: list[str]) -> DataFrame:
     Tokens are exploded to rows so the clitic cut, the plain-word test and the
     stop-word lookup (a hash set) run as code-generated row expressions.
     """
-    # Tokenising is CPU-bound on few bytes: spread titles over all task slots by
-    # item_id, which is also the partitioning the per-title aggregations need.
-    spread = items.repartition(items.sparkSession.sparkContext.defaultParallelism, "item_id")
+    # Tokenising is CPU-bound on few bytes: spread titles over the tasks by item_id,
+    # which is also the partitioning the per-title aggregations need.
+    spread = items.repartition("item_id")
     raw = spread.select("item_id", F.posexplode(
         F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(TOKEN_PATTERN), 0)).alias("pos", "tok"))
     cut = F.regexp_replace(F.col("tok"), CLITIC_PATTERN, "")
@@ -87,45 +86,43 @@ def tfidf_weights(counts: DataFrame, dfs: DataFrame) -> DataFrame:
     return raw.select("item_id", "term", (F.col("raw") / norm).alias("weight"), "df")
 
 
-def _salted_sides(weights: DataFrame, block: str | None):
-    """Both sides of the term self-join, with hot terms spread over salts."""
-    salts = F.least(F.lit(MAX_TERM_SALT), F.greatest(F.lit(1), F.ceil(F.col("df") * F.col("df") / F.lit(TERM_ROWS_PER_SALT * TERM_ROWS_PER_SALT))))
-    extra = [block] if block else []
-    w = weights.withColumn("__salts", salts.cast("int"))
-    left = w.select(
-        F.col("item_id").alias("seed_id"), "term", *extra, F.col("weight").alias("w1"),
-        F.pmod(F.xxhash64("item_id"), F.col("__salts")).cast("int").alias("__salt"),
-    )
-    right = w.select(
-        "item_id", "term", *extra, F.col("weight").alias("w2"),
-        F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)).alias("__salt"),
-    )
+def _block_sides(weights: DataFrame, keys: list[str], ordered: bool) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the term self-join, with ``i`` and ``j``, the blocks that a row takes part in.
+
+    With ``ordered``, only blocks ``i <= j`` meet, which holds each unordered pair once.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("df") / F.lit(BLOCK_TITLES))).cast("int")
+    w = weights if "df" in weights.columns else weights.join(weights.groupBy("term").agg(F.count("*").alias("df")), "term")
+    w = w.select("item_id", *keys, "weight", blocks.alias("__n")).withColumn("__own", F.pmod(F.xxhash64("item_id"), F.col("__n")).cast("int"))
+    low, high = (F.col("__own"), F.col("__own")) if ordered else (F.lit(0), F.col("__n") - 1)
+    left = w.select(F.col("item_id").alias("seed_id"), *keys, F.col("weight").alias("w1"), F.col("__own").alias("__i"),
+                    F.explode(F.sequence(low, F.col("__n") - 1)).alias("__j"))
+    right = w.select("item_id", *keys, F.col("weight").alias("w2"), F.col("__own").alias("__j"),
+                     F.explode(F.sequence(F.lit(0), high)).alias("__i"))
     return left, right
 
 
 def cosine_pairs(weights: DataFrame, block: str | None = None, seeds: DataFrame | None = None) -> DataFrame:
     """seed_id, item_id, similarity for different items sharing a term.
 
-    ``weights`` has item_id, term, weight, df (and ``block`` when given, e.g. a
-    cluster label: only pairs within one block are formed).  ``seeds``
-    optionally restricts the left side to the requested seed ids.
+    ``weights`` has item_id, term, weight and, if known, df (and ``block`` when
+    given, e.g. a cluster label: only pairs within one block are formed).
+    ``seeds`` optionally restricts the left side to the requested seed ids.
     """
-    left, right = _salted_sides(weights, block)
+    keys = ["term"] + ([block] if block else [])
+    left, right = _block_sides(weights, keys, ordered=seeds is None)
     if seeds is not None:
         left = left.join(seeds.select(F.col("seed_id")).distinct(), "seed_id", "left_semi")
-    keys = ["term", "__salt"] + ([block] if block else [])
+    joined = left.join(right, keys + ["__i", "__j"])
+    product = F.sum(F.col("w1") * F.col("w2")).alias("similarity")
     if seeds is not None:
-        joined = left.join(right, keys).where(F.col("seed_id") != F.col("item_id"))
-        return joined.groupBy("seed_id", "item_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
+        return joined.where(F.col("seed_id") != F.col("item_id")).groupBy("seed_id", "item_id").agg(product)
     # Cosine is symmetric: form each unordered pair once, sum it, then emit both orders.
-    joined = left.join(right, keys).where(F.col("seed_id") < F.col("item_id"))
-    half = joined.groupBy("seed_id", "item_id").agg(F.sum(F.col("w1") * F.col("w2")).alias("similarity"))
-    both = F.array(
-        F.struct(F.col("seed_id").alias("a"), F.col("item_id").alias("b")),
-        F.struct(F.col("item_id").alias("a"), F.col("seed_id").alias("b")),
-    )
-    return half.select(F.explode(both).alias("__p"), "similarity").select(
-        F.col("__p.a").alias("seed_id"), F.col("__p.b").alias("item_id"), "similarity")
+    once = joined.where((F.col("__i") < F.col("__j")) | (F.col("seed_id") < F.col("item_id")))
+    half = once.groupBy(F.least("seed_id", "item_id").alias("a"), F.greatest("seed_id", "item_id").alias("b")).agg(product)
+    both = F.array(F.struct(F.col("a").alias("seed_id"), F.col("b").alias("item_id")),
+                   F.struct(F.col("b").alias("seed_id"), F.col("a").alias("item_id")))
+    return half.select(F.explode(both).alias("__p"), "similarity").select("__p.seed_id", "__p.item_id", "similarity")
 
 
 def _rank(df: DataFrame, m: int) -> DataFrame:
@@ -201,54 +198,52 @@ def pair_similarity(pairs: DataFrame, weights: DataFrame, a: str = "item_a", b:
     return pairs.join(dots, [a, b], "left").withColumn("similarity", F.coalesce("similarity", F.lit(0.0)))
 
 
-def near_duplicates(pairs: DataFrame, items: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """item_a < item_b with cosine at least ``threshold``, with both titles."""
-    close = pairs.where((F.col("seed_id") < F.col("item_id")) & (F.col("similarity") >= F.lit(threshold)))
+def near_duplicates(weights: DataFrame, items: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """item_a < item_b with cosine at least ``threshold``, with both titles.
+
+    Each title lists its rarest terms until the rest of its vector is shorter than the threshold.  Two titles
+    that share no listed term can only have a smaller cosine, so only the others are compared in full.
+    """
+    rarest = Window.partitionBy("item_id").orderBy(F.col("df").desc(), F.col("term").desc())
+    rest = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(rarest))
+    listed = weights.withColumn("__rest", rest).where(F.col("__rest") >= F.lit(threshold - 1e-6)).select("item_id", "term", "df", "weight")
+    met = cosine_pairs(listed).where(F.col("seed_id") < F.col("item_id"))
+    pairs = pair_similarity(met.select(F.col("seed_id").alias("item_a"), F.col("item_id").alias("item_b")), weights)
     titles = items.select("item_id", "title")
     return (
-        close.select(F.col("seed_id").alias("item_a"), F.col("item_id").alias("item_b"), "similarity")
-        .join(titles.select(F.col("item_id").alias("item_a"), F.col("title").alias("title_a")), "item_a", "left")
-        .join(titles.select(F.col("item_id").alias("item_b"), F.col("title").alias("title_b")), "item_b", "left")
+        pairs.where(F.col("similarity") >= F.lit(threshold))
+        .join(titles.toDF("item_a", "title_a"), "item_a", "left")
+        .join(titles.toDF("item_b", "title_b"), "item_b", "left")
         .select("item_a", "item_b", "similarity", "title_a", "title_b")
     )
 
 
-# Rows of the term self-join (sum of df squared) above which shortlists are pruned.
-PAIR_TERM_BUDGET = 200_000_000
-
-
-def join_volume(weights: DataFrame) -> int:
-    """Rows the term self-join would produce: the sum over terms of df squared."""
-    return int(weights.groupBy("term").agg(F.count("*").alias("df")).agg(F.sum(F.col("df") * F.col("df"))).first()[0] or 0)
+# Length of the part of a title's vector that the approximate index may leave out.
+DROPPED_NORM = 0.15
+# Candidates compared exactly for each title wanted.
+CANDIDATES_EACH = 3
 
 
-def approx_similar_items(weights: DataFrame, m: int = DEFAULT_M, top_terms: int = 40,
-                         candidates_per_seed: int = 3, budget: int = PAIR_TERM_BUDGET) -> DataFrame:
-    """Shortlists of positive neighbours, pruned when the exact join would be too large.
+def approx_similar_items(weights: DataFrame, m: int = DEFAULT_M, dropped: float = DROPPED_NORM,
+                         candidates: int = CANDIDATES_EACH) -> DataFrame:
+    """Shortlists of positive neighbours from an index without each title's lightest terms.
 
-    When the term self-join stays within ``budget`` rows, the positive
-    neighbours are ranked exactly.  Above it, candidate pairs come from a
-    pruned index in which each title keeps only its ``top_terms`` heaviest
-    terms; common terms have low weights, so they drop out of most titles and
-    the posting lists that drive the join volume shrink.  The best
-    ``candidates_per_seed * m`` candidates by pruned score get their exact
-    cosine, which orders the result.  Seeds the pruned index leaves without
-    candidates get their exact neighbours.
+    Terms that only one title has can pair with nothing and are left out first.  Of the others, a title lists the
+    heaviest until the rest of its vector is no longer than ``dropped``.  The sum over listed terms is then at most
+    twice ``dropped`` below the cosine.  So with the best ``candidates * m`` titles by that sum compared exactly, a title can be
+    missed only if as many others have a cosine that is at most so much lower.  Common terms are light, so they leave
+    most lists, and with them most of the join.  Seeds that meet no other title in the index get their exact neighbours.
     """
-    if join_volume(weights) <= budget:
-        return _rank(cosine_pairs(weights), m).select("seed_id", "rank", "item_id", "similarity")
-    rank_w = Window.partitionBy("item_id").orderBy(F.col("weight").desc(), F.col("term"))
-    pruned = weights.withColumn("__r", F.row_number().over(rank_w)).where(F.col("__r") <= top_terms).drop("__r")
-    approx = cosine_pairs(pruned)
-    w = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), F.col("item_id"))
-    cands = approx.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= candidates_per_seed * m).select(
-        F.col("seed_id").alias("item_a"), F.col("item_id").alias("item_b")
-    )
-    exact = pair_similarity(cands, weights).where(F.col("similarity") > 0).select(
-        F.col("item_a").alias("seed_id"), F.col("item_b").alias("item_id"), "similarity"
-    )
-    found = _rank(exact, m).select("seed_id", "rank", "item_id", "similarity")
-    seeds = weights.select(F.col("item_id").alias("seed_id")).distinct()
-    missed = seeds.join(found.select("seed_id").distinct(), "seed_id", "left_anti")
-    rest = _rank(cosine_pairs(weights, seeds=missed), m).select("seed_id", "rank", "item_id", "similarity")
-    return found.unionByName(rest)
+    shared = weights.where(F.col("df") > 1)
+    lightest = Window.partitionBy("item_id").orderBy(F.col("weight"), F.col("term"))
+    heaviest = Window.partitionBy("item_id")
+    rest = shared.withColumn("__rest", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(lightest)))
+    rest = rest.withColumn("__most", F.max("__rest").over(heaviest))
+    listed = rest.where((F.col("__rest") > F.lit(dropped)) | (F.col("__rest") == F.col("__most"))).select("item_id", "term", "df", "weight")
+    best = Window.partitionBy("seed_id").orderBy(F.col("similarity").desc(), F.col("item_id"))
+    near = cosine_pairs(listed).withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= candidates * m)
+    exact = pair_similarity(near.select(F.col("seed_id").alias("item_a"), F.col("item_id").alias("item_b")), weights)
+    found = _rank(exact.select(F.col("item_a").alias("seed_id"), F.col("item_b").alias("item_id"), "similarity"), m)
+    missed = shared.select(F.col("item_id").alias("seed_id")).distinct().join(near.select("seed_id").distinct(), "seed_id", "left_anti")
+    alone = _rank(cosine_pairs(weights, seeds=missed), m)
+    return found.unionByName(alone).select("seed_id", "rank", "item_id", "similarity")

@@ -1,10 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 ``salted_join`` counts rows per key on the large side.  Keys above
-``rows_per_task`` are hot: their large-side rows are spread over several salt
-values and the other side's rows for those keys are copied once per salt.  The
-table of hot keys is capped at ``max_hot_keys`` rows (the hottest first), so it
-is safe to broadcast; keys beyond the cap join unsalted, which is still exact.
+``rows_per_task`` are hot: their large-side rows are spread over as many salt
+values as they need, and the other side's rows for those keys are copied once
+per salt.  There is at most one hot key for every ``rows_per_task`` rows of the
+large side, so the table of hot keys is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -13,28 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 200_000
-DEFAULT_MAX_SALT = 64
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int, max_salt: int, max_hot_keys: int) -> DataFrame:
+def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     counts = big.groupBy(*keys).agg(F.count("*").alias("__rows"))
-    hot = counts.where(F.col("__rows") > F.lit(rows_per_task)).orderBy(F.col("__rows").desc()).limit(max_hot_keys)
-    return hot.select(
-        *keys, F.least(F.lit(max_salt), F.ceil(F.col("__rows") / F.lit(rows_per_task))).cast("int").alias("__salts")
-    )
+    return counts.where(F.col("__rows") > F.lit(rows_per_task)).select(
+        *keys, F.ceil(F.col("__rows") / F.lit(rows_per_task)).cast("int").alias("__salts"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
-                salt_by: list[str] | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-                max_salt: int = DEFAULT_MAX_SALT, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                salt_by: list[str] | None = None, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """``big.join(small, on, how)`` with hot keys of ``big`` split across tasks.
 
     ``how`` is 'inner' or 'left' (big on the left).  ``salt_by`` names the
     big-side columns hashed to pick a salt (default: all of them).
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(hot_keys(big, keys, rows_per_task, max_salt, max_hot_keys))
+    hot = F.broadcast(hot_keys(big, keys, rows_per_task))
     salt_cols = [F.col(c) for c in (salt_by or big.columns)]
     b = big.join(hot, keys, "left").withColumn(
         "__salt",

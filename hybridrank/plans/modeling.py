@@ -119,3 +119,9 @@ def score_holdout_with_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     scored.agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("rating"), 2))).alias("rmse"), F.count("*").alias("rows")) \
         .write.mode("overwrite").parquet(p.path("holdout_factors_rmse"))
     return scored
+
+
+def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error of the biases and of factors at several regularisations, and the test error of the best."""
+    p = Pipeline(spark, data_dir)
+    return rating_model.tune_factors(spark, p.train(), p.split().where("split = 'test'"), p.scale_row(), p.path("tuning"))

@@ -9,6 +9,8 @@ lets a job survive lost executors without recomputing upstream work.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,14 @@ TOP_N = 10
 class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *, items: DataFrame | None = None,
                  users: DataFrame | None = None, ratings: DataFrame | None = None,
-                 stop_words: list[str] | None = None, work: str | None = None, store: bool = True):
+                 stop_words: list[str] | None = None, work: str | None = None, store: bool = True,
+                 fetched_before: datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.stop_words = list(stop_words) if stop_words is not None else default_stop_words(spark)
         self.work = work or new_run_folder(spark, "pipeline")
         self.store = store
+        self.fetched_before = fetched_before
         self._memo: dict[str, object] = {}
         if items is not None:
             self._memo["items"] = items
@@ -55,7 +59,12 @@ class Pipeline:
     def raw(self, table: str) -> DataFrame:
         if self.data_dir is None:
             raise ValueError("this pipeline was built from tables, not from a raw folder")
-        return read_raw(self.spark, self.data_dir, table)
+        fetches = read_raw(self.spark, self.data_dir, table)
+        return fetches if self.fetched_before is None else fetches.where(F.col("crawled_at") < F.lit(self.fetched_before))
+
+    def given(self, name: str, value: object) -> None:
+        """Use ``value`` as the stage ``name`` instead of building it."""
+        self._memo[name] = value
 
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"

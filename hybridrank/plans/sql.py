@@ -537,7 +537,39 @@ SHOW_RANDOM_REQUEST = " UNION ALL ".join(
                      ("cluster", CLUSTER_MATE_PAIRS), ("text", "SELECT seed_id, item_id FROM similar_all"))
 )
 
+# The 10 best-predicted titles on the shortlists of all titles a member liked.
+USER_SIMILAR_ITEMS = _with(CURRENT_TABLES, BIAS_MODEL, TEXT_STAGE, f"""
+seeds AS (SELECT b.user_id, b.item_id AS seed_id FROM best_pairs b JOIN items i ON i.item_id = b.item_id WHERE b.liked),
+near AS (SELECT s.user_id, a.item_id, count(*) AS seeds FROM seeds s JOIN similar_all a ON a.seed_id = s.seed_id
+         WHERE NOT EXISTS (SELECT 1 FROM seeds o WHERE o.user_id = s.user_id AND o.seed_id = a.item_id)
+         GROUP BY s.user_id, a.item_id),
+scored AS (SELECT n.*, {PREDICT} AS predicted FROM near n LEFT JOIN bu USING (user_id) LEFT JOIN bi ON bi.item_id = n.item_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 9) DESC, item_id) AS INT) AS rank
+           FROM scored)""") + """
+SELECT r.user_id, r.rank, r.item_id, r.predicted, r.seeds, b.rating, i.title, i.tags
+FROM ranked r JOIN items i ON i.item_id = r.item_id
+LEFT JOIN best_pairs b ON b.user_id = r.user_id AND b.item_id = r.item_id WHERE r.rank <= 10
+"""
+
+# Members without a usable rating, each with every title but their favourites, cut to the first 10.
+RECOMMEND_COLD_MEMBERS = _with(CURRENT_TABLES, f"""
+fav AS (SELECT DISTINCT user_id, item_id FROM ({USER_FAVORITES}) WHERE known),
+stand_in AS (SELECT item_id, title, coalesce(list_min(tags), '') AS cluster FROM items),
+cold AS (SELECT user_id FROM users WHERE user_id NOT IN (SELECT user_id FROM best_pairs)),
+pop AS (SELECT item_id, count(rating) AS popularity FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id),
+own AS (SELECT DISTINCT f.user_id, s.cluster FROM fav f JOIN stand_in s USING (item_id)),
+cands AS (SELECT c.user_id, s.item_id, s.title, o.cluster IS NOT NULL AS from_favorites, coalesce(p.popularity, 0) AS popularity
+          FROM cold c CROSS JOIN stand_in s LEFT JOIN own o ON o.user_id = c.user_id AND o.cluster = s.cluster
+          LEFT JOIN pop p ON p.item_id = s.item_id
+          WHERE NOT EXISTS (SELECT 1 FROM fav f WHERE f.user_id = c.user_id AND f.item_id = s.item_id))""") + """
+SELECT * FROM (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY from_favorites DESC, popularity DESC, item_id) AS INT)
+         AS rank, item_id, from_favorites, popularity, title FROM cands) WHERE rank <= 10
+"""
+
 ORACLES: dict[str, str] = {
+    "user_similar_items": USER_SIMILAR_ITEMS,
+    "recommend_cold_members": RECOMMEND_COLD_MEMBERS,
     "show_random_request": SHOW_RANDOM_REQUEST,
     "catalog_coverage": CATALOG_COVERAGE,
     "recommendation_popularity": RECOMMENDATION_POPULARITY,

@@ -79,6 +79,18 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hybridrank/{name}-{uuid.uuid4().hex[:12]}"
 
 
+RUN_KEY = "spark.hybridrank.run"
+
+
+def named_run_folder(spark: SparkSession, name: str) -> str:
+    """The folder of the run that the session names in ``spark.hybridrank.run``, or else a fresh one.
+
+    A job that was stopped and is called again under the same run name finds what it had finished.
+    """
+    run = spark.conf.get(RUN_KEY, None)
+    return f"{checkpoint_root(spark)}/hybridrank/runs/{run}/{name}" if run else new_run_folder(spark, name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used by the local file system."""
     if path.startswith("file://"):

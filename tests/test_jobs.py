@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from hybridrank.operators import clustering, evaluate
-from hybridrank.plans import batch, catalog, insights, modeling, recommendations, text
+from hybridrank.plans import batch, catalog, insights, modeling, recommendations, store, text
 from hybridrank.plans.pipeline import Pipeline
 from hybridrank.streaming import jobs as streaming
 
@@ -207,25 +207,22 @@ def test_approximate_shortlists(spark, sf001):
     for k, v in sims.items():
         assert v == pytest.approx(pairs[k], abs=1e-9)
     full = [s for s, items in exact.items() if len(items) >= 100]
-    if full:
-        recall = sum(len(exact[s] & approx.get(s, set())) / len(exact[s]) for s in full) / len(full)
-        assert recall >= 0.9
+    assert full
+    recall = sum(len(exact[s] & approx.get(s, set())) / len(exact[s]) for s in full) / len(full)
+    assert recall >= 0.9
     assert all(s in approx for s in exact)
 
 
-def test_pruned_shortlists_keep_their_laws(spark, sf001):
+def test_common_terms_are_paired_block_by_block(spark, sf001, monkeypatch):
     from hybridrank.operators import similarity
 
     p = Pipeline(spark, sf001)
-    out = similarity.approx_similar_items(p.weights(), 100, top_terms=10, budget=0).collect()
-    pairs = {(r.seed_id, r.item_id): r.similarity for r in text.cosine_pairs(spark, sf001).collect()}
-    per_seed = {}
-    for r in out:
-        assert r.seed_id != r.item_id
-        assert r.similarity == pytest.approx(pairs[(r.seed_id, r.item_id)], abs=1e-9)
-        per_seed[r.seed_id] = per_seed.get(r.seed_id, 0) + 1
-    assert max(per_seed.values()) <= 100
-    assert {s for s, _ in pairs} <= set(per_seed)
+    whole = rows(similarity.cosine_pairs(p.weights()))
+    seeds = p.items().where("item_id % 7 = 1").select(F.col("item_id").alias("seed_id"))
+    some = [r for r in whole if r[0] % 7 == 1]
+    monkeypatch.setattr(similarity, "BLOCK_TITLES", 9)
+    assert diff(rows(similarity.cosine_pairs(p.weights())), whole) == ""
+    assert diff(rows(similarity.cosine_pairs(p.weights().drop("df"), seeds=seeds)), some) == ""
 
 
 def test_subsets_never_mix(spark, sf001):
@@ -238,8 +235,8 @@ def test_subsets_never_mix(spark, sf001):
 
 def test_prepare_and_fit_restarts(spark, sf0001, scratch):
     folder = f"{scratch}/prepared"
-    first = dict(rows(batch.prepare_and_fit_all(spark, sf0001, folder)))
-    again = dict(rows(batch.prepare_and_fit_all(spark, sf0001, folder)))
+    first = dict(rows(store.prepare_and_fit_all(spark, sf0001, folder)))
+    again = dict(rows(store.prepare_and_fit_all(spark, sf0001, folder)))
     assert first == again
     items = catalog.load_items(spark, sf0001).count()
     assert first["items"] == math.floor(items * 0.2 + 0.5)
