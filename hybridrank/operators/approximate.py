@@ -1,28 +1,30 @@
 """Sketch-based summaries for catalogues too large to count exactly.
 
-Distinct reviewers use HyperLogLog++ (``approx_count_distinct``); titles whose
-estimate is small are recounted exactly, which is cheap because their groups
-are small.  Quantiles use ``percentile_approx`` (a mergeable quantile summary),
-whose answers are actual rating values.
+Distinct reviewers use HyperLogLog++ (``approx_count_distinct``) for titles with
+many reviews; the others are counted exactly, which costs less than a sketch.
+Quantiles use ``percentile_approx`` (a mergeable quantile summary), whose answers
+are actual rating values.  Heavy titles come from a frequent-items sketch.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXACT_BELOW = 200
+# Counters of the frequent-items sketch.
+TRACKED_ITEMS = 8192
 
 
 def approx_distinct_reviewers(ratings: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """item_id, reviewers: HLL++ estimate of distinct members, exact for small titles."""
+    """item_id, reviewers: HLL++ estimate of distinct members, exact for titles with few ratings."""
     rated = ratings.where(F.col("item_id").isNotNull()).select("item_id", "user_id")
-    est = rated.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("item_id")
-    exact = rated.join(small, "item_id", "left_semi").groupBy("item_id").agg(F.count_distinct("user_id").alias("exact"))
-    return est.join(exact, "item_id", "left").select(
-        "item_id", F.coalesce("exact", "est").cast("bigint").alias("reviewers")
-    )
+    many = rated.groupBy("item_id").agg(F.count("*").alias("n")).where(F.col("n") >= exact_below).select("item_id")
+    large = rated.join(many, "item_id", "left_semi").groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).alias("reviewers"))
+    small = rated.join(many, "item_id", "left_anti").groupBy("item_id").agg(F.count_distinct("user_id").alias("reviewers"))
+    return large.unionByName(small).select("item_id", F.col("reviewers").cast("bigint").alias("reviewers"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -34,15 +36,14 @@ def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def heavy_items(ratings: DataFrame, phi: float = 0.01) -> DataFrame:
-    """item_id, share for titles holding at least ``phi`` of the rows.
+def heavy_items(ratings: DataFrame, phi: float = 0.01, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """item_id, share for titles holding at least ``phi`` of the rows, in one pass.
 
-    Counts are combined map-side, so each task keeps one counter per title it
-    sees and only those counters are shuffled.
+    Each task keeps a frequent-items sketch of at most ``tracked`` counters, whatever the number of titles.  Its estimates
+    are never below the true counts and exceed them by at most 3.5 / ``tracked`` of all rows, so no heavy title is missed.
     """
-    rated = ratings.where(F.col("item_id").isNotNull())
-    counts = rated.groupBy("item_id").agg(F.count("*").alias("c"))
-    total = rated.count()
-    return counts.where(F.col("c") >= F.lit(phi * total)).select(
-        "item_id", (F.col("c") / F.lit(float(max(total, 1)))).alias("share")
-    )
+    most = math.ceil(1 / (0.9 * phi))
+    found = ratings.where(F.col("item_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(item_id, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(phi) * F.col("n")).select(
+        F.col("t.item").alias("item_id"), (F.col("t.count") / F.col("n")).alias("share"))

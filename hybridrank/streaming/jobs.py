@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hybridrank.operators import prepare
 from hybridrank.operators.upsert import read_upserted, upsert_latest
 from hybridrank.operators.validate import is_blank
-from hybridrank.session import new_run_folder, path_exists
+from hybridrank.session import named_run_folder, path_exists
 from hybridrank.sources.raw import read_raw, stream_raw
 
 LATENESS = "60 days"
@@ -40,7 +40,7 @@ def maintain_latest(spark: SparkSession, data_dir: str, table: str, build, key:
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ratings table kept current from a stream of review fetches."""
-    folder = folder or new_run_folder(spark, "stream_ratings")
+    folder = folder or named_run_folder(spark, "stream_ratings")
     current = maintain_latest(spark, data_dir, "reviews", lambda b: prepare.load_ratings(b, keep_crawled_at=True),
                               "review_id", folder)
     return current.select("review_id", "user_id", "item_id", "rating", "liked")
@@ -48,7 +48,7 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str, folder: str | None
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The items table kept current from a stream of title fetches."""
-    folder = folder or new_run_folder(spark, "stream_items")
+    folder = folder or named_run_folder(spark, "stream_items")
     current = maintain_latest(spark, data_dir, "animes", lambda b: prepare.load_items(b, keep_crawled_at=True),
                               "item_id", folder)
     return current.select("item_id", "title", "text", "tags")
@@ -77,7 +77,7 @@ def stream_quarantine_reviews(spark: SparkSession, data_dir: str, folder: str |
     The maintained table holds each review's latest fetch with the reasons it
     fails; a later fetch replaces the reasons, so fixed reviews leave.
     """
-    folder = folder or new_run_folder(spark, "stream_quarantine")
+    folder = folder or named_run_folder(spark, "stream_quarantine")
     known_items = read_raw(spark, data_dir, "animes").select(F.col("uid").alias("anime_uid")).distinct() \
         .withColumn("__ki", F.lit(True)).cache()
     known_users = read_raw(spark, data_dir, "profiles").select("profile").distinct().withColumn("__ku", F.lit(True)).cache()
@@ -96,7 +96,7 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str, folder: str | N
     before the ratings state is upserted.  A replayed batch finds its change
     already written and only repeats the idempotent upsert.
     """
-    folder = folder or new_run_folder(spark, "stream_item_stats")
+    folder = folder or named_run_folder(spark, "stream_item_stats")
     state = f"{folder}/ratings"
     deltas = f"{folder}/deltas"
 
@@ -134,25 +134,24 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str, folder: str | N
 def stream_daily_review_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Review fetches and distinct reviews per UTC crawl day, accepting fetches up to 60 days late.
 
-    A streaming aggregation per (day, review) with a 60-day watermark keeps the
-    running fetch count of each pair; its state is dropped once the day's
-    lateness window has closed.  Updated pairs are upserted into a table keyed
-    by (day, review), from which the daily totals are summed.
+    A streaming aggregation per (day, review) with a 60-day watermark hands over
+    a day's pairs once, when its lateness window has closed, and then drops them from its state.  Closed
+    days are written under the id of their batch, so a repeated batch writes the same again.  Days that are
+    still open are counted from the fetches that have arrived.
     """
-    folder = folder or new_run_folder(spark, "stream_daily_counts")
-    target = f"{folder}/pairs"
+    folder = folder or named_run_folder(spark, "stream_daily_counts")
+    closed = f"{folder}/closed"
     stream = stream_raw(spark, data_dir, "reviews").withWatermark("crawled_at", LATENESS)
     per_pair = stream.groupBy(F.window("crawled_at", "1 day").alias("w"), "uid").agg(F.count("*").alias("fetches"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("w.start")).alias("day"), "uid", "fetches",
-                            F.lit(batch_id).cast("long").alias("batch_id"))
-        rows = rows.withColumn("pair", F.struct("day", "uid"))
-        upsert_latest(spark, target, rows, "pair", order_col="batch_id")
-
-    _run(per_pair, handle, f"{folder}/checkpoint", output_mode="update")
-    pairs = read_upserted(spark, target)
-    if pairs is None:
-        return spark.createDataFrame([], "day date, fetches bigint, reviews bigint")
-    return pairs.groupBy("day").agg(
-        F.sum("fetches").cast("bigint").alias("fetches"), F.count("*").alias("reviews"))
+        days = batch.groupBy(F.to_date(F.col("w.start")).alias("day")).agg(F.sum("fetches").alias("fetches"), F.count("*").alias("reviews"))
+        days.write.mode("overwrite").parquet(f"{closed}/batch_id={batch_id}")
+
+    _run(per_pair, handle, f"{folder}/checkpoint")
+    fetched = read_raw(spark, data_dir, "reviews").select(F.to_date("crawled_at").alias("day"), "uid").where("day is not null")
+    done = spark.createDataFrame([], "day date, fetches bigint, reviews bigint")
+    if path_exists(spark, closed):
+        done = spark.read.schema(done.schema).parquet(closed).select(*done.columns)
+    still_open = fetched.join(done.select("day"), "day", "left_anti").groupBy("day", "uid").agg(F.count("*").alias("n"))
+    return done.unionByName(still_open.groupBy("day").agg(F.sum("n").alias("fetches"), F.count("*").alias("reviews")))

@@ -81,6 +81,15 @@ def test_streams_read_folder_tables_in_several_batches(spark, odd, scratch):
     assert stats and diff(stats, rows(insights.item_rating_summary(spark, data).select("item_id", "reviews", "ratings", "mean_rating"))) == ""
 
 
+def test_days_are_written_once_they_are_closed(spark, sf001, scratch):
+    folder = f"{scratch}/days"
+    counts = {r.day: (r.fetches, r.reviews) for r in streaming.stream_daily_review_counts(spark, sf001, folder).collect()}
+    last = max(counts)
+    closed = spark.read.parquet(f"{folder}/closed").collect()
+    assert closed and len({r.day for r in closed}) == len(closed)
+    assert all((last - r.day).days >= 60 and counts[r.day] == (r.fetches, r.reviews) for r in closed)
+
+
 def test_upsert_stopped_before_its_switch_loses_nothing(spark, scratch, monkeypatch):
     from hybridrank.operators import upsert
 
@@ -190,8 +199,11 @@ def test_sketches_within_their_bounds(spark, sf001):
         vals = sorted(by_item[r.item_id])
         assert r.ratings == len(vals) and r.q1 <= r.median <= r.q3
         assert vals[0] <= r.q1 and r.q3 <= vals[-1]
+    rated = {i: r.reviews for i, r in exact.items()}
+    total = sum(rated.values())
     heavy = {r.item_id: r.share for r in insights.approx_heavy_items(spark, sf001).collect()}
-    assert 1 in heavy
+    assert 1 in heavy and {i for i, c in rated.items() if c >= 0.01 * total} <= set(heavy)
+    assert all(rated[i] >= 0.009 * total and abs(share - rated[i] / total) < 0.001 for i, share in heavy.items())
 
 
 def test_approximate_shortlists(spark, sf001):
