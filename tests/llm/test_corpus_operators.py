@@ -240,6 +240,17 @@ def test_repeated_lines_keep_one_occurrence(spark, empty):
     assert line_dedup.remove_repeated_lines(spark, empty).count() == 0
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    # Made-up rows whose own columns have the names that a join could clash with.
+    line = "the same long line of words in every text of this table"
+    schema = "doc_id long, text string, removed string, `a.b` long, text_key string, n_chars int"
+    table = spark.createDataFrame([(i, f"{line}\nown {i} words «here» {i * 7}", "r", i, None, 1) for i in range(5)], schema)
+    got = sorted(map(tuple, line_dedup.drop_repeated_lines(spark, table).collect()))
+    assert got[0][1] == f"{line}\nown 0 words «here» 0"
+    assert [r[1:5] for r in got[1:]] == [(f"own {i} words «here» {i * 7}", "r", i, None) for i in range(1, 5)]
+    assert [r[5] for r in got] == [len(r[1]) for r in got]
+
+
 def test_encoding_equals_the_tokenizers_library(spark, docs, rows, vocabulary):
     from tokenizers import Tokenizer
 
