@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hybridrank.llm import batches as B
-from hybridrank.llm.grouping import similar_groups, sized, stored
+from hybridrank.llm.grouping import held_buckets, similar_groups, sized, stored
 from hybridrank.llm.ngram_model import PART_BYTES, Table, count_table, read_table, shared_folder
 from hybridrank.session import new_run_folder
 
@@ -164,7 +164,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
 
         return verify
 
-    groups = similar_groups(spark, buckets, comparer)
+    groups = similar_groups(spark, held_buckets(spark, buckets), comparer)
     named = copies.join(sized(groups), "item", "left").select("words", F.coalesce("leader", "item").alias("group_id"))
     joined = sketched.select("doc_id", "words").join(named, "words", "left")
     return joined.groupBy("doc_id").agg(F.min(F.coalesce("group_id", "doc_id")).alias("group_id"))
