@@ -54,25 +54,27 @@ def held_buckets(spark: SparkSession, buckets: DataFrame) -> DataFrame:
     return buckets.join(sized(stored(spark, shared, "buckets")), "bucket").distinct()
 
 
-def similar_groups(spark: SparkSession, held: DataFrame, comparer) -> DataFrame:
+def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None) -> DataFrame:
     """Groups of similar items, given buckets as ``held_buckets`` returns them; every similar pair shares one.
 
     ``comparer`` gets the table of all items (``item``) that share a bucket, and returns a function that
-    keeps the similar ones of a table of pairs (``a``, ``b``).  First every item is compared with the smallest
+    keeps the similar ones of a table of pairs (``a``, ``b``), and a table of what is known of each ``item``.
+    ``near`` is a cheap first test on the columns of that table for both sides (``x`` and ``y``).  First every item is compared with the smallest
     item of each of its buckets.  That settles a group of many near copies at the cost of its size.  Then
     all pairs that share a bucket but not yet a group are compared, so no link is missed.
     """
     held = stored(spark, held, "bucket-items")
-    verify = comparer(held.select("item").distinct())
+    verify, marks = comparer(held.select("item").distinct())
     pairs = held.where("item > low").select(F.col("item").alias("a"), F.col("low").alias("b")).distinct()
     links = stored(spark, verify(pairs), "similar")
     groups = stored(spark, connected_groups(spark, links), "groups")
 
     known = held.join(sized(groups), "item", "left").withColumn("leader", F.coalesce("leader", "item"))
     mixed = known.groupBy("bucket").agg(F.min("leader").alias("l"), F.max("leader").alias("h")).where("l < h").select("bucket")
-    known = stored(spark, known.join(sized(stored(spark, mixed, "mixed-buckets")), "bucket"), "open-buckets")
+    known = known.join(sized(stored(spark, mixed, "mixed-buckets")), "bucket")
+    known = stored(spark, known.join(sized(marks), "item") if near else known, "open-buckets")
     rest = known.alias("x").join(known.alias("y"), "bucket").where(
-        (F.col("x.leader") != F.col("y.leader")) & (F.col("x.item") > F.col("y.item")) & (F.col("y.item") != F.col("y.low")))
+        (F.col("x.leader") != F.col("y.leader")) & (F.col("x.item") > F.col("y.item")) & (F.col("y.item") != F.col("y.low")) & (near("x", "y") if near else F.lit(True)))
     more = verify(rest.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
     more = stored(spark, more, "similar")
     if more.isEmpty():

@@ -162,7 +162,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
             both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             return B.map_batches(both, compare, "a long, b long")
 
-        return verify
+        return verify, None
 
     groups = similar_groups(spark, held_buckets(spark, buckets), comparer)
     named = copies.join(sized(groups), "item", "left").select("words", F.coalesce("leader", "item").alias("group_id"))
