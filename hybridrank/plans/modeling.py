@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.operators import clustering, rating_model, sampling
+from hybridrank.operators import clustering, genres, item_based, rating_model, sampling
 from hybridrank.plans.pipeline import Pipeline
 from hybridrank.session import new_run_folder
 from hybridrank.sources.files import materialize
@@ -125,3 +125,15 @@ def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the biases and of factors at several regularisations, and the test error of the best."""
     p = Pipeline(spark, data_dir)
     return rating_model.tune_factors(spark, p.train(), p.split().where("split = 'test'"), p.scale_row(), p.path("tuning"))
+
+
+def item_based_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings predicted from the member's own ratings of titles that members rate alike."""
+    p = Pipeline(spark, data_dir)
+    return item_based.predict_from_items(spark, p.split(), p.bias_model())
+
+
+def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres suggested from the synopsis for held-out and untagged titles; the trained model is stored."""
+    p = Pipeline(spark, data_dir)
+    return genres.suggest_genres(spark, p.items(), p.term_counts(), p.path("genre_model"))
