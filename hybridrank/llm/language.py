@@ -15,8 +15,6 @@ learn from.  Rows with a null language or id are never learnt from.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +27,6 @@ ORDER = 3
 #: Texts learnt from, per language: those with the lowest hash of their id.
 SAMPLE_TEXTS = 400
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
@@ -145,7 +142,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, labelled: DataFrame)
         names, scores = [], []
         for i, j in B.slices(texts):
             part = texts[i:j]
-            lettered = np.array([bool(t and _LETTER.search(t)) for t in part.to_pylist()], bool)
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in part.to_pylist()], bool)
             if trees is None:
                 lettered[:] = False
                 bits = np.zeros((j - i, 1))

@@ -31,7 +31,7 @@ LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])")
 
 KINDS = ["assign", "access", "hex", "random"]
-#: Texts that the models learn from: those with the lowest hash of their content.
+#: Different texts that the models learn from: those with the lowest hash of their content.
 SAMPLE_TEXTS = 20_000
 #: Least log-likelihood ratio (natural log) for each character of a string.
 MIN_RATIO = 1.0
@@ -81,13 +81,13 @@ def _training_strings(text: str) -> tuple[list[str], list[str]]:
 def learn_strings(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> np.ndarray:
     """The log-likelihood ratio, random to ordinary, of each character after each other one."""
     texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("h"))
-    bound = texts.select("h").orderBy("h").limit(sample_texts).agg(F.max("h")).first()[0]
-    sample = texts.where(F.col("h") <= F.lit(bound)).select("text")
+    bound = texts.select("h").distinct().orderBy("h").limit(sample_texts).agg(F.max("h")).first()[0]
+    sample = texts.where(F.col("h") <= F.lit(bound)).dropDuplicates(["h"]).select("text")
 
     def count(batches):
         for batch in batches:
             counts = np.zeros((2, _SIZE * _SIZE), np.int64)
-            for text in set(batch.column(0).to_pylist()):
+            for text in batch.column(0).to_pylist():
                 for i, strings in enumerate(_training_strings(text)):
                     counts[i] += _pair_counts(strings)
             at = np.flatnonzero(counts.any(0))
@@ -117,10 +117,13 @@ def find_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     def spans(text: str) -> list[tuple[int, int, int]]:
         found = pattern_spans(text)
-        known, extra = found, []
+        extra, i, reach = [], 0, 0
         for m in LONG.finditer(text):
             s, e = m.span()
-            if not any(a < e and s < b for a, _, b in known) and random_ratio(model.value, m[0]) >= MIN_RATIO:
+            while i < len(found) and found[i][0] < e:
+                reach = max(reach, found[i][2])
+                i += 1
+            if reach <= s and random_ratio(model.value, m[0]) >= MIN_RATIO:
                 extra.append((s, 3, e))
         return sorted(found + extra) if extra else found
 
