@@ -1,60 +1,28 @@
-"""Connected groups of linked items, for any number of items and any shape of group.
-
-Links are rewired until every item points at the smallest one of its group: each item first hands its
-larger neighbours to its smallest neighbour, then its smaller ones.  An item with very many links costs
-only a minimum per task and a join that adaptive execution can split, never a list of its neighbours.
-Each round is written to the shared folder, so a lost executor costs one round at most.
-"""
+"""Groups of similar items, found from buckets that similar items share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.session import new_run_folder
+from hybridrank.operators.groups import connected_groups, stored
 
 #: Rows that may be sent to every executor; a larger side is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new shared folder and read back."""
-    path = new_run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, a stored table of short rows, marked for broadcast if it has few enough of them."""
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """(``item``, ``leader``) for every item in ``links`` (columns ``a`` and ``b``); the leader is its group's smallest item."""
-    a, b = F.col("a"), F.col("b")
-    edges = stored(spark, links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct(), "links")
-    before = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), a).alias("m"))
-        larger = both.where("b > a").join(least, "a").select(b.alias("a"), F.col("m").alias("b"))
-        larger = larger.where("a > b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").select(b.alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-        edges = stored(spark, smaller.where("a > b").distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(a.alias("item"), b.alias("leader")).union(edges.select(b, b).distinct())
-        before = now
-
-
 def held_buckets(spark: SparkSession, buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (``bucket``, ``item``) whose bucket has at least two items, once each, with its smallest item ``low``."""
     shared = buckets.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").drop("high")
     return buckets.join(sized(stored(spark, shared, "buckets")), "bucket").distinct()
 
 
-def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None) -> DataFrame:
+def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, finer=None, growth: float = 1.0) -> DataFrame:
     """Groups of similar items, given buckets as ``held_buckets`` returns them; every similar pair shares one.
 
     ``comparer`` gets the table of all items (``item``) that share a bucket, and returns a function that
@@ -62,6 +30,11 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None) ->
     ``near`` is a cheap first test on the columns of that table for both sides (``x`` and ``y``).  First every item is compared with the smallest
     item of each of its buckets.  That settles a group of many near copies at the cost of its size.  Then
     all pairs that share a bucket but not yet a group are compared, so no link is missed.
+
+    Buckets of loosely related items would make that many pairs.  ``finer`` avoids it: it is given the items that
+    share a bucket with another group, with their ``leader`` and what is known of them.  It returns (``bucket``, ``item``,
+    ``leader``, ``size``) with narrower buckets, of which every similar pair shares one.  A pair is ruled out if one
+    size is more than ``growth`` times the other.
     """
     held = stored(spark, held, "bucket-items")
     verify, marks = comparer(held.select("item").distinct())
@@ -72,11 +45,31 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None) ->
     known = held.join(sized(groups), "item", "left").withColumn("leader", F.coalesce("leader", "item"))
     mixed = known.groupBy("bucket").agg(F.min("leader").alias("l"), F.max("leader").alias("h")).where("l < h").select("bucket")
     known = known.join(sized(stored(spark, mixed, "mixed-buckets")), "bucket")
+    if finer:
+        unsettled = stored(spark, known.select("item", "leader").distinct(), "open-items")
+        rest = pairs_between_groups(stored(spark, finer(marks.join(sized(unsettled), "item")), "narrow-buckets"), growth)
+        return _joined(spark, groups, links, stored(spark, verify(rest), "similar"))
     known = stored(spark, known.join(sized(marks), "item") if near else known, "open-buckets")
     rest = known.alias("x").join(known.alias("y"), "bucket").where(
         (F.col("x.leader") != F.col("y.leader")) & (F.col("x.item") > F.col("y.item")) & (F.col("y.item") != F.col("y.low")) & (near("x", "y") if near else F.lit(True)))
     more = verify(rest.select(F.col("x.item").alias("a"), F.col("y.item").alias("b")).distinct())
-    more = stored(spark, more, "similar")
+    return _joined(spark, groups, links, stored(spark, more, "similar"))
+
+
+def pairs_between_groups(known: DataFrame, growth: float) -> DataFrame:
+    """(``a``, ``b``) for items of different leaders that share a bucket and are close enough in size.
+
+    Leaders are paired first, so the items of one large group never meet each other.
+    """
+    sides = known.select("bucket", "leader").distinct()
+    mixed = sides.toDF("bucket", "la").join(sides.toDF("bucket", "lb"), "bucket").where("la < lb")
+    left, right = known.toDF("bucket", "a", "la", "sa"), known.toDF("bucket", "b", "lb", "sb")
+    both = mixed.join(left, ["bucket", "la"]).join(right, ["bucket", "lb"])
+    near = (F.col("sa") <= F.col("sb") * growth) & (F.col("sb") <= F.col("sa") * growth)
+    return both.where(near).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _joined(spark: SparkSession, groups: DataFrame, links: DataFrame, more: DataFrame) -> DataFrame:
     if more.isEmpty():
         return groups
     return stored(spark, connected_groups(spark, links.union(more)), "groups")

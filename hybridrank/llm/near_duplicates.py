@@ -8,8 +8,10 @@ that workers map into memory, and any other run occurs once.
 A signature draws consistent weighted samples: two documents draw the same sample with a probability
 that follows their weighted Jaccard similarity.  Every run takes part in a few of the signature's
 places only, and an empty place borrows from another one, so a long text costs a few draws per run
-rather than one per run and place.  Signatures are cut into bands; documents that share a band are
-compared exactly, and those of similarity 0.8 or more are linked.  Connected documents form a group.
+rather than one per run and place.  Signatures are cut into bands.  Documents are compared exactly with the
+first one that shares a band, and those of similarity 0.8 or more are linked.  Where a band still holds
+several groups, its documents meet through the rarest runs they share, which finds every similar pair
+among them but few others.  Connected documents form a group.
 
 Texts with equal words are copies whatever their length.  Texts without a word, and null texts, are
 never copies of anything.  Rows that share an id are one document.  Rows with a null id stay alone.
@@ -69,8 +71,11 @@ class RunWeights:
     def __init__(self, repeated: Table, texts: int):
         self.repeated, self.texts = repeated, max(2, texts)
 
-    def weigh(self, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        frequency = np.maximum(self.repeated.find(runs)[1], 1)
+    def frequency(self, runs: np.ndarray) -> np.ndarray:
+        return np.maximum(self.repeated.find(runs)[1], 1)
+
+    def weigh(self, runs: np.ndarray, counts: np.ndarray, frequency: np.ndarray | None = None) -> np.ndarray:
+        frequency = self.frequency(runs) if frequency is None else frequency
         return counts * (1 + np.clip(np.log(self.texts / frequency) / np.log(self.texts), 0, 1)).astype(np.float32)
 
 
@@ -112,6 +117,23 @@ def signatures(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts:
     return out & np.uint64(0xFFFFFFFF)
 
 
+def telling_runs(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's rarest runs, with their text, and the total weight of the text of each.
+
+    A text lists runs, the rarest first, until the others weigh too little to make it similar to anything.
+    So two similar texts both list the rarest run they share.  Runs of one text only are left out.
+    """
+    frequency = weights.frequency(runs)
+    order = np.lexsort((runs, frequency, text))
+    runs, text, frequency = runs[order], text[order], frequency[order]
+    weight = weights.weigh(runs, counts[order], frequency).astype(np.float64)
+    total = np.bincount(text, weight)[text]
+    sums = np.cumsum(weight) - weight
+    before = sums - sums[np.searchsorted(text, text)]
+    listed = (before <= (1 - min_similarity + 1e-5) * total) & (frequency > 1)
+    return runs[listed], text[listed], total[listed]
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(``doc_id``, ``group_id``) for every non-null id; the group is named by its smallest id."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
@@ -162,9 +184,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
             both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             return B.map_batches(both, compare, "a long, b long")
 
-        return verify, None
+        return verify, texts.withColumnRenamed("doc_id", "item")
+
+    def list_runs(batches):
+        for batch in batches:
+            for i, j in B.slices(batch.column(2)):
+                runs, text, counts, _ = _runs(batch.column(2)[i:j])
+                runs, text, total = telling_runs(weights, runs, text, counts, min_similarity)
+                at = pa.array(text + i)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(total)], ["bucket", "item", "leader", "size"])
+
+    def finer(unsettled: DataFrame) -> DataFrame:
+        return B.map_batches(unsettled.select("item", "leader", "text"), list_runs, "bucket long, item long, leader long, size double")
 
-    groups = similar_groups(spark, held_buckets(spark, buckets), comparer)
+    groups = similar_groups(spark, held_buckets(spark, buckets), comparer, finer=finer, growth=(1 + 1e-5) / min_similarity)
     named = copies.join(sized(groups), "item", "left").select("words", F.coalesce("leader", "item").alias("group_id"))
     joined = sketched.select("doc_id", "words").join(named, "words", "left")
     return joined.groupBy("doc_id").agg(F.min(F.coalesce("group_id", "doc_id")).alias("group_id"))

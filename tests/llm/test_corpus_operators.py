@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hybridrank.llm import bpe, language, line_dedup, near_duplicates, ngram_model, packing, preferences, quality_rules, secrets, topk
+from hybridrank.llm import bpe, grouping, language, line_dedup, near_duplicates, ngram_model, packing, preferences, quality_rules, secrets, topk
 
 WORD = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, score double, kept string"
@@ -92,6 +92,50 @@ def test_near_duplicates_are_found_and_others_left(spark, rows, empty):
     assert near_duplicates.drop_near_duplicates(spark, empty).count() == 0
 
 
+def test_loosely_related_texts_make_few_pairs(spark, monkeypatch):
+    # Made-up texts that share a long passage; the last ones also have a near copy each.
+    rng = random.Random(8)
+    passage = sentence(rng, 150)
+    own = [sentence(rng, 60) for _ in range(300)]
+    texts = [f"{passage} {t}" for t in own] + [f"{passage} {t} end" for t in own[-20:]]
+    counted = []
+    between = grouping.pairs_between_groups
+
+    def count(*args):
+        pairs = between(*args)
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(grouping, "pairs_between_groups", count)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(spark, table).collect()}
+    assert groups == {i: i - 20 if i >= 300 else i for i in range(320)}
+    assert sum(counted) <= 320
+
+
+def test_telling_runs_meet_for_every_similar_pair():
+    rng = np.random.default_rng(3)
+
+    class Weights(near_duplicates.RunWeights):
+        def frequency(self, runs):
+            return seen[runs.astype(int)]
+
+    sets = [np.sort(rng.choice(40, rng.integers(5, 30), replace=False)) for _ in range(40)]
+    sets += [np.delete(s, rng.integers(0, len(s))) for s in sets]
+    seen = np.maximum(np.bincount(np.concatenate(sets), minlength=40), 1)
+    weights = Weights(None, len(sets))
+    runs, text = np.concatenate(sets).astype(np.uint64), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    listed, of, _ = near_duplicates.telling_runs(weights, runs, text, np.ones(len(runs), int), 0.8)
+    similar = 0
+    for a in range(len(sets)):
+        for b in range(a):
+            both, either = (f(sets[a], sets[b]).astype(np.uint64) for f in (np.intersect1d, np.union1d))
+            if weights.weigh(both, np.ones(len(both))).sum() >= 0.8 * weights.weigh(either, np.ones(len(either))).sum():
+                similar += 1
+                assert set(listed[of == a]) & set(listed[of == b])
+    assert similar >= 20
+
+
 def test_rare_runs_keep_their_weight_among_millions(spark):
     # Made-up texts: all share one passage; 400 of them have 10,000 more words each that occur nowhere else.
     passage = " ".join(f"p{i}" for i in range(1004))
@@ -210,6 +254,13 @@ def test_language_is_found_on_unseen_texts(spark, empty):
     assert language.identify_language(spark, table, empty).where("lang_pred != 'und'").count() == 0
 
 
+def test_numbers_are_not_letters(spark):
+    # Made-up texts without a letter, next to one that has one.
+    learnt = spark.createDataFrame([(1, "plain words", "en")], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([(1, "\u00b2 \u00bd \u2460 7_"), (2, "\u00b2 a"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_language(spark, table, learnt).collect()} == {1: "und", 2: "en", 3: "und"}
+
+
 def test_secrets_patterns_and_random_strings(spark, empty):
     # Made-up credentials among made-up words.
     rng = random.Random(4)
