@@ -71,8 +71,8 @@ class TextCodec:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        size = max([*ranks.values(), *special.values()]) + 1
-        self._bytes: list[bytes] = [b""] * size
+        self.size = max([*ranks.values(), *special.values()]) + 1
+        self._bytes: list[bytes] = [b""] * self.size
         for word, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
             self._bytes[i] = word
         self._chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}

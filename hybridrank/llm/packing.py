@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +36,8 @@ SHARD_CHARS = 8_000_000
 SHARD_TOKENS = 6_000_000
 #: Most telling tokens that place a document.
 PLACE_TERMS = 3
+#: Neighbours asked for at once; few windows take more.
+ASKED = 64
 #: Tokens in more than one of so many documents are kept as a dense matrix, which is faster to sum.
 COMMON = 4
 K1, BM25_B = 1.2, 0.75
@@ -90,7 +92,7 @@ class Bm25Index:
         self._dense = np.zeros((n, np.count_nonzero(common)), np.float32)
         self._dense[doc[dense], self._column[term[dense]]] = weight[dense]
 
-        by_term = np.argsort(term, kind="stable")
+        by_term = np.argsort(term.astype(np.min_scalar_type(len(df))), kind="stable")
         self._docs, self._weights = doc[by_term], weight[by_term]
         self._at = np.searchsorted(term[by_term], np.arange(len(df) + 1))
         self._df = df
@@ -113,6 +115,12 @@ class Bm25Index:
         return found[np.argsort(-score[found], kind="stable")]
 
 
+def _nearest(index: Bm25Index, seed: int, unused: np.ndarray) -> Iterator[int]:
+    """All unused neighbours of ``seed``, best first; each is used before the next one is taken."""
+    while len(found := index.neighbours(seed, unused, ASKED)):
+        yield from found.tolist()
+
+
 def pack_shard(documents: list[np.ndarray], statistics: Statistics, window: int = WINDOW_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover the documents' tokens."""
     index = Bm25Index(documents, statistics)
@@ -138,32 +146,43 @@ def pack_shard(documents: list[np.ndarray], statistics: Statistics, window: int
                 sequence, filled = sequence + 1, 0
                 opened = start < size
         if opened:  # this document is the first in the open window: it is the new seed
-            # Each document has a token, so no more than these can be asked for before the next seed.
-            near = iter(index.neighbours(doc, unused, window).tolist())
+            near = _nearest(index, doc, unused)
 
 
-def _documents(ids: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint32) for x in ids]
+def _documents(ids: pa.Array, kind: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in ids]
 
 
-def _slices(ids: pa.Array) -> Iterator[list[np.ndarray]]:
-    return (_documents(ids[i:j]) for i, j in B.slices(ids))
+def encode_and_count(docs: DataFrame, vocabulary: Broadcast, kind: np.dtype) -> DataFrame:
+    """``doc_id`` and ``ids`` of each of ``docs``, and after them what each task has counted (``at``, ``n``).
 
+    ``n`` is in how many documents the token ``at`` occurs; at -1 stands the number of documents, at -2 that of tokens.
+    """
 
-def corpus_statistics(tokens: DataFrame) -> Statistics:
-    """The statistics of all documents in ``tokens`` (column ``ids``)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency, documents, total = np.zeros(1, np.int64), 0, 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = codec(vocabulary.value).encode_whole
+        frequency, documents, tokens = np.zeros(1, np.int64), 0, 0
         for batch in batches:
-            for held in _slices(batch.column(0)):
+            for i, j in B.slices(batch.column(1)):
+                held = [np.append(whole(t.as_py() or ""), END_ID).astype(kind) for t in batch.column(1)[i:j]]
                 found = np.bincount(_distinct(held)[1], minlength=len(frequency))
                 found[: len(frequency)] += frequency
-                frequency, documents, total = found, documents + len(held), total + sum(map(len, held))
+                frequency, documents, tokens = found, documents + len(held), tokens + sum(map(len, held))
+                yield rows(batch.column(0)[i:j], [d.tobytes() for d in held], [None] * len(held), [None] * len(held))
         at = np.flatnonzero(frequency)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, [-1, -2])), pa.array(np.append(frequency[at], [documents, total]))], ["at", "n"])
+        yield rows([None], [None], [np.append(at, [-1, -2])], [np.append(frequency[at], [documents, tokens])])
+
+    def rows(*columns) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "ids", "at", "n"])
 
-    table = B.map_batches(tokens.select("ids"), count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    return B.map_batches(docs, encode, "doc_id long, ids binary, at array<long>, n array<long>")
+
+
+def corpus_statistics(encoded: DataFrame) -> Statistics:
+    """The statistics of all documents, summed over what the tasks of ``encode_and_count`` have counted."""
+    counted = encoded.where("at is not null").select(F.explode(F.arrays_zip("at", "n")).alias("c")).select("c.at", "c.n")
+    table = counted.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     n = dict(zip(table["at"].to_pylist(), table["n"].to_pylist()))
     frequency = np.zeros(max([0, *n]) + 1, np.int64)
     for at, times in n.items():
@@ -188,19 +207,15 @@ def telling_tokens(documents: list[np.ndarray], statistics: Statistics) -> np.nd
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """The pieces of all ``docs`` (``doc_id``, ``text``), each with its token ids as little-endian 32-bit numbers."""
     vocabulary = load_tokenizer(spark, tokenizer_path)
+    kind = np.dtype(np.uint16 if codec(vocabulary.value).size <= 1 << 16 else np.uint32)
 
-    def tokenise(texts: pa.Array) -> list[pa.Array]:
-        encode = codec(vocabulary.value).encode_whole
-        end = np.array([END_ID], np.uint32).tobytes()
-        return [pa.array([encode(t.as_py() or "").tobytes() + end for t in texts], pa.binary())]
-
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tokens = stored(spark, B.append_columns(docs, ["text"], [B.column("ids", T.BinaryType())], tokenise).drop("text"), "tokens")
-    statistics = spark.sparkContext.broadcast(corpus_statistics(tokens))
+    encoded = stored(spark, encode_and_count(docs, vocabulary, kind), "tokens")
+    statistics = spark.sparkContext.broadcast(corpus_statistics(encoded))
 
     def place(ids: pa.Array) -> list[pa.Array]:
-        found = [telling_tokens(held, statistics.value) for held in _slices(ids)]
+        found = [telling_tokens(_documents(ids[i:j], kind), statistics.value) for i, j in B.slices(ids)]
         return [pa.array(c) for c in np.concatenate([np.zeros((0, PLACE_TERMS), np.int64), *found]).T]
 
     def pack(ids: list[int | None], documents: list[np.ndarray], sequence: int) -> pa.RecordBatch:
@@ -212,14 +227,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, wi
             pa.array([len(documents[r[0]]) for r in rows], pa.int64()),
             pa.array([sequence + r[3] for r in rows], pa.int64()),
             pa.array([r[4] for r in rows], pa.int64()),
-            pa.array([documents[d][s: s + n].tobytes() for d, s, n, *_ in rows], pa.binary()),
+            pa.array([documents[d][s: s + n].astype(np.uint32).tobytes() for d, s, n, *_ in rows], pa.binary()),
         ], names=PIECES.names)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         ids, documents, size = [], [], 0
         for batch in batches:
-            for doc_id, document in zip(batch.column(0).to_pylist(), _documents(batch.column(1))):
+            for doc_id, document in zip(batch.column(0).to_pylist(), _documents(batch.column(1), kind)):
                 if documents and size + len(document) > SHARD_TOKENS:
                     yield pack(ids, documents, sequence)
                     sequence += -(-size // window)
@@ -231,8 +246,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, wi
             yield pack(ids, documents, sequence)
 
     names = [f"place_{k}" for k in range(PLACE_TERMS)]
+    tokens = encoded.where("ids is not null").select("doc_id", "ids")
     placed = B.append_columns(tokens, ["ids"], [B.column(n, T.LongType()) for n in names], place)
     order = [*names, "salt"]
-    placed = placed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
+    # Stored, since cutting the order into ranges reads its input twice.
+    placed = stored(spark, placed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())), "placed-tokens")
     shards = placed.repartitionByRange(1 + chars // SHARD_CHARS, *order).sortWithinPartitions(*order)
     return B.map_batches(shards.select("doc_id", "ids"), pack_all, PIECES)
