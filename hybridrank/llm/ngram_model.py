@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ FLUSH_TOKENS = 1 << 21
 SCORE_BYTES = 4 << 20
 END = np.uint64(0x5E11D0FACE0FF1CE)
 
-_open: dict[str, np.ndarray] = {}
+#: Files that a worker keeps mapped; each takes a file handle, of which a process often has 1,024.
+OPEN_FILES = 400
 
 
 def _save(folder: str, name: str, part: int, values: np.ndarray) -> None:
@@ -43,11 +45,9 @@ def _save(folder: str, name: str, part: int, values: np.ndarray) -> None:
     os.replace(draft, f"{folder}/{name}-{part}.npy")
 
 
+@lru_cache(OPEN_FILES)
 def _mapped(folder: str, name: str, part: int) -> np.ndarray:
-    path = f"{folder}/{name}-{part}.npy"
-    if path not in _open:
-        _open[path] = np.load(path, mmap_mode="r")
-    return _open[path]
+    return np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")
 
 
 def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
