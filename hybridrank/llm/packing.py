@@ -39,7 +39,7 @@ PLACE_TERMS = 3
 #: Neighbours asked for at once; few windows take more.
 ASKED = 64
 #: Tokens in more than one of so many documents are kept as a dense matrix, which is faster to sum.
-COMMON = 4
+COMMON = 8
 K1, BM25_B = 1.2, 0.75
 
 PIECES = T.StructType([
@@ -249,7 +249,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, wi
     tokens = encoded.where("ids is not null").select("doc_id", "ids")
     placed = B.append_columns(tokens, ["ids"], [B.column(n, T.LongType()) for n in names], place)
     order = [*names, "salt"]
-    # Stored, since cutting the order into ranges reads its input twice.
-    placed = stored(spark, placed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())), "placed-tokens")
+    # Cutting the order into ranges reads its input twice; placing again costs less than a second copy of the ids.
+    placed = placed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
     shards = placed.repartitionByRange(1 + chars // SHARD_CHARS, *order).sortWithinPartitions(*order)
     return B.map_batches(shards.select("doc_id", "ids"), pack_all, PIECES)
