@@ -59,10 +59,13 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, fi
 def pairs_between_groups(known: DataFrame, growth: float) -> DataFrame:
     """(``a``, ``b``) for items of different leaders that share a bucket and are close enough in size.
 
-    Leaders are paired first, so the items of one large group never meet each other.
+    Leaders are paired first, so the items of one large group never meet each other; two groups of which no
+    items are close in size are not paired.
     """
-    sides = known.select("bucket", "leader").distinct()
-    mixed = sides.toDF("bucket", "la").join(sides.toDF("bucket", "lb"), "bucket").where("la < lb")
+    sides = known.groupBy("bucket", "leader").agg(F.min("size"), F.max("size"))
+    fits = (F.col("least_a") <= F.col("most_b") * growth) & (F.col("least_b") <= F.col("most_a") * growth)
+    mixed = sides.toDF("bucket", "la", "least_a", "most_a").join(sides.toDF("bucket", "lb", "least_b", "most_b"), "bucket")
+    mixed = mixed.where((F.col("la") < F.col("lb")) & fits).select("bucket", "la", "lb")
     left, right = known.toDF("bucket", "a", "la", "sa"), known.toDF("bucket", "b", "lb", "sb")
     both = mixed.join(left, ["bucket", "la"]).join(right, ["bucket", "lb"])
     near = (F.col("sa") <= F.col("sb") * growth) & (F.col("sb") <= F.col("sa") * growth)
