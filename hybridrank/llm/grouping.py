@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrank.operators.groups import connected_groups, stored
-
-#: Rows that may be sent to every executor; a larger side is joined by shuffling.
-BROADCAST_ROWS = 2_000_000
-
-
-def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, a stored table of short rows, marked for broadcast if it has few enough of them."""
-    return F.broadcast(df) if df.count() <= rows else df
-
+from hybridrank.operators.groups import connected_groups, sized, stored
 
 def held_buckets(spark: SparkSession, buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (``bucket``, ``item``) whose bucket has at least two items, once each, with its smallest item ``low``."""
@@ -22,7 +13,7 @@ def held_buckets(spark: SparkSession, buckets: DataFrame) -> DataFrame:
     return buckets.join(sized(stored(spark, shared, "buckets")), "bucket").distinct()
 
 
-def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, finer=None, growth: float = 1.0) -> DataFrame:
+def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, finer=None, common: float = 0.0) -> DataFrame:
     """Groups of similar items, given buckets as ``held_buckets`` returns them; every similar pair shares one.
 
     ``comparer`` gets the table of all items (``item``) that share a bucket, and returns a function that
@@ -33,8 +24,8 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, fi
 
     Buckets of loosely related items would make that many pairs.  ``finer`` avoids it: it is given the items that
     share a bucket with another group, with their ``leader`` and what is known of them.  It returns (``bucket``, ``item``,
-    ``leader``, ``size``) with narrower buckets, of which every similar pair shares one.  A pair is ruled out if one
-    size is more than ``growth`` times the other.
+    ``leader``, ``size``, ``rest``) with narrower buckets.  Similar items have at least ``common`` of their two sizes in common, and
+    share a bucket in which the ``rest`` of each is no less than that.
     """
     held = stored(spark, held, "bucket-items")
     verify, marks = comparer(held.select("item").distinct())
@@ -47,7 +38,7 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, fi
     known = known.join(sized(stored(spark, mixed, "mixed-buckets")), "bucket")
     if finer:
         unsettled = stored(spark, known.select("item", "leader").distinct(), "open-items")
-        rest = pairs_between_groups(stored(spark, finer(marks.join(sized(unsettled), "item")), "narrow-buckets"), growth)
+        rest = pairs_between_groups(stored(spark, finer(marks.join(sized(unsettled), "item")), "narrow-buckets"), common)
         return _joined(spark, groups, links, stored(spark, verify(rest), "similar"))
     known = stored(spark, known.join(sized(marks), "item") if near else known, "open-buckets")
     rest = known.alias("x").join(known.alias("y"), "bucket").where(
@@ -56,17 +47,19 @@ def similar_groups(spark: SparkSession, held: DataFrame, comparer, near=None, fi
     return _joined(spark, groups, links, stored(spark, more, "similar"))
 
 
-def pairs_between_groups(known: DataFrame, growth: float) -> DataFrame:
-    """(``a``, ``b``) for items of different leaders that share a bucket and are close enough in size.
+def pairs_between_groups(known: DataFrame, common: float) -> DataFrame:
+    """(``a``, ``b``) for items of different leaders that share a bucket where the ``rest`` of each is at least ``common`` of both sizes.
 
-    Leaders are paired first, so the items of one large group never meet each other.
+    Leaders are paired first, so the items of one large group never meet each other.  The smallest size and the largest rest
+    among a leader's items tell whether any of them can pass.
     """
-    sides = known.select("bucket", "leader").distinct()
-    mixed = sides.toDF("bucket", "la").join(sides.toDF("bucket", "lb"), "bucket").where("la < lb")
-    left, right = known.toDF("bucket", "a", "la", "sa"), known.toDF("bucket", "b", "lb", "sb")
+    sides = known.groupBy("bucket", "leader").agg(F.min("size"), F.max("rest"))
+    mixed = sides.toDF("bucket", "la", "sa", "ra").join(sides.toDF("bucket", "lb", "sb", "rb"), "bucket")
+    enough = F.least("ra", "rb") >= common * (F.col("sa") + F.col("sb"))
+    mixed = mixed.where((F.col("la") < F.col("lb")) & enough).select("bucket", "la", "lb")
+    left, right = known.toDF("bucket", "a", "la", "sa", "ra"), known.toDF("bucket", "b", "lb", "sb", "rb")
     both = mixed.join(left, ["bucket", "la"]).join(right, ["bucket", "lb"])
-    near = (F.col("sa") <= F.col("sb") * growth) & (F.col("sb") <= F.col("sa") * growth)
-    return both.where(near).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return both.where(enough).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _joined(spark: SparkSession, groups: DataFrame, links: DataFrame, more: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def signatures(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts:
 
 
 def telling_runs(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's rarest runs, with their text, and the total weight of the text of each.
+    """Each text's rarest runs, with their text, and two weights for each: that of its whole text, and that without all rarer runs.
 
     A text lists runs, the rarest first, until the others weigh too little to make it similar to anything.
     So two similar texts both list the rarest run they share.  Runs of one text only are left out.
@@ -131,7 +131,7 @@ def telling_runs(weights: RunWeights, runs: np.ndarray, text: np.ndarray, counts
     sums = np.cumsum(weight) - weight
     before = sums - sums[np.searchsorted(text, text)]
     listed = (before <= (1 - min_similarity + 1e-5) * total) & (frequency > 1)
-    return runs[listed], text[listed], total[listed]
+    return runs[listed], text[listed], np.stack([total, total - before])[:, listed]
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -190,15 +190,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, min_similarity:
         for batch in batches:
             for i, j in B.slices(batch.column(2)):
                 runs, text, counts, _ = _runs(batch.column(2)[i:j])
-                runs, text, total = telling_runs(weights, runs, text, counts, min_similarity)
+                runs, text, (total, rest) = telling_runs(weights, runs, text, counts, min_similarity)
                 at = pa.array(text + i)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(total)], ["bucket", "item", "leader", "size"])
+                    [pa.array(runs.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(total), pa.array(rest)], ["bucket", "item", "leader", "size", "rest"])
 
     def finer(unsettled: DataFrame) -> DataFrame:
-        return B.map_batches(unsettled.select("item", "leader", "text"), list_runs, "bucket long, item long, leader long, size double")
+        return B.map_batches(unsettled.select("item", "leader", "text"), list_runs, "bucket long, item long, leader long, size double, rest double")
 
-    groups = similar_groups(spark, held_buckets(spark, buckets), comparer, finer=finer, growth=(1 + 1e-5) / min_similarity)
+    groups = similar_groups(spark, held_buckets(spark, buckets), comparer, finer=finer, common=min_similarity / (1 + min_similarity) - 1e-5)
     named = copies.join(sized(groups), "item", "left").select("words", F.coalesce("leader", "item").alias("group_id"))
     joined = sketched.select("doc_id", "words").join(named, "words", "left")
     return joined.groupBy("doc_id").agg(F.min(F.coalesce("group_id", "doc_id")).alias("group_id"))

@@ -113,6 +113,13 @@ def test_loosely_related_texts_make_few_pairs(spark, monkeypatch):
     assert sum(counted) <= 320
 
 
+def test_groups_meet_only_where_enough_of_both_is_left(spark):
+    # Ten items share a bucket; in half of them, rarer runs before it weigh too much for any to be similar.
+    known = spark.createDataFrame([(1, i, i, 10.0, 10.0 if i < 5 else 8.0) for i in range(10)], "bucket long, item long, leader long, size double, rest double")
+    pairs = {(r.a, r.b) for r in grouping.pairs_between_groups(known, 0.8 / 1.8).collect()}
+    assert pairs == {(a, b) for a in range(5) for b in range(a)}
+
+
 def test_telling_runs_meet_for_every_similar_pair():
     rng = np.random.default_rng(3)
 
