@@ -8,9 +8,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff
-from hybridrank.operators import audience, evaluate, families, genres, item_based, rating_model, similarity
+from hybridrank.operators import audience, evaluate, families, genres, item_based, rating_model, recommend, similarity
 
 
 def rows(df):
@@ -138,3 +139,27 @@ def test_variant_differences(spark):
     assert {(r[3], r[5]) for r in one} == {(1, None)}
     none = rows(evaluate.variant_differences({"a": a.where("false"), "b": b}))
     assert [r[3:] for r in none] == [(0, None, None, 0, 0)] * 3
+
+
+@pytest.mark.parametrize("lo, hi", [(0.0, 10.0), (5.0, 7.0)])
+def test_excluded_titles_leave_the_next_best_of_the_cluster(spark, lo, hi):
+    rng = random.Random(3)
+    clusters = {i: str(i % 2) for i in range(120)}
+    b_i = {i: round(rng.uniform(-2, 2), 1) for i in clusters}
+    b_u = {f"m{u}": rng.uniform(-1, 1) for u in range(8)}
+    model = rating_model.BiasModel(6.0, spark.createDataFrame(list(b_u.items()), "user_id string, b_u double"),
+                                   spark.createDataFrame(list(b_i.items()), "item_id long, b_i double"), lo, hi, 0)
+    excluded = {(f"m{u}", i) for u in range(1, 8) for i in rng.sample(range(120), 12 * u)}
+    requests = [(u, s) for u in b_u for s in (0, 1, 2)]
+    want = []
+    for u, s in requests:
+        mates = [i for i in clusters if clusters[i] == clusters[s] and i != s and (u, i) not in excluded]
+        best = sorted((-round(min(hi, max(lo, 6.0 + b_u[u] + b_i[i])), 9), i) for i in mates)[:5]
+        want += [(u, s, rank, i, -p) for rank, (p, i) in enumerate(best, 1)]
+    requests, clusters, excluded = (spark.createDataFrame(sorted(r), s) for r, s in (
+        (requests, "user_id string, seed_id long"), (clusters.items(), "item_id long, cluster string"), (excluded, "user_id string, item_id long")))
+    got = recommend.recommend_cluster(requests, clusters, model, None, None, 5, annotated=False, exclude=excluded)
+    assert diff(rows(got), want) == ""
+    # Only titles that can reach a list are scored, unless the bounds of the scale make them tie.
+    asked = requests.where("user_id = 'm0' and seed_id = 0").select("user_id", F.lit("0").alias("cluster"))
+    assert lo > 0 or recommend._unlisted_candidates(asked, clusters, model, 6, excluded).count() < 20
