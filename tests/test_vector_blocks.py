@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hybridrank.operators import similarity, vector_blocks
@@ -47,3 +49,15 @@ def test_pairs_are_never_shuffled(spark, vectors):
     _, clusters, weights = vectors
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in (similarity.similar_items(clusters, weights, 5), similarity.close_titles(weights))]
     assert not any("Join" in plan for plan in plans)
+
+
+def test_products_of_given_pairs_are_those_of_all_pairs():
+    rng = np.random.default_rng(3)
+    blocks = []
+    for first in (0, 1000):
+        entries = {(int(i), int(t)): float(w) for i, t, w in zip(rng.integers(0, 600, 9000) + first, rng.zipf(1.3, 9000) % 500, rng.random(9000))}
+        items, terms = zip(*entries)
+        blocks.append(vector_blocks.Block(pa.table({"item_id": items, "term": terms, "weight": list(entries.values())})))
+    a, b = blocks
+    mine, theirs = np.sort(rng.integers(0, len(a.ids), 5000)), rng.integers(0, len(b.ids), 5000)
+    assert np.allclose(a.some_products(b, mine, theirs), a.products(b)[mine, theirs], rtol=0, atol=1e-12)
