@@ -74,7 +74,7 @@ def build_lists(p: Pipeline, store: StageFolder) -> None:
     """Write a version: ``seeds`` (seed_id, items), ``requests`` (user_id, seed_id, own) and ``own_lists`` (user_id, seed_id, items)."""
     if store.done("own_lists"):
         return
-    short, model = p.shortlists("cluster"), p.bias_model()
+    short, model = p.neighbours("cluster"), p.bias_model()
     orders = p._stage("seed_orders", lambda: seed_lists.seed_orders(short, model))
     store.stage("seeds", lambda: orders.select("seed_id", F.transform(F.slice("titles", 1, TOP_N), lambda t: t["item_id"]).alias("items")))
     asked = salted_join(with_user_terms(p.requests(), model), orders, "seed_id", salt_by=["user_id"])
