@@ -21,6 +21,14 @@ def test_counts_shuffle_requests_and_not_results(spark):
     assert shuffled_by(counts) and not any("item_id" in keys for keys in shuffled_by(counts))
 
 
+def test_overlap_shuffles_requests_and_not_results(spark):
+    recs = spark.createDataFrame([("ann", 1, i) for i in (2, 3, 4)], "user_id string, seed_id long, item_id long")
+    overlap = evaluate.jaccard_overlap({"a": recs, "b": recs.where("item_id < 4"), "c": recs.where("item_id > 9")})
+    got = {tuple(r)[:4]: r["jaccard"] for r in overlap.collect()}
+    assert got == {("ann", 1, "a", "b"): 2 / 3, ("ann", 1, "a", "c"): 0.0, ("ann", 1, "b", "c"): 0.0}
+    assert shuffled_by(overlap) and not any("item_id" in keys for keys in shuffled_by(overlap))
+
+
 def test_cluster_lists_of_members_at_the_bounds_of_the_scale(spark):
     titles = {i: (i * 37 % 23) / 4 - 2.5 for i in range(60)}
     members = {"low": -9.0, "mid": 0.1, "high": 3.5, "top": 9.0}
